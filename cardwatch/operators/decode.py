@@ -49,6 +49,18 @@ CHANGE_COLUMNS = [
 ]
 
 
+def with_parsed_value(records: DataFrame) -> DataFrame:
+    """Add ``_v``, the record value parsed once into a variant.
+
+    The parse is produced by a one-element ``explode`` rather than a plain
+    projection.  A filter on decoded fields (such as "accepted records
+    only") is otherwise pushed below the projection with the parse expression
+    substituted into it once per field check, which parses every payload
+    many times; filters are never pushed below a generator's output.
+    """
+    return records.select("*", F.explode(F.array(parse_json(F.col("value")))).alias("_v"))
+
+
 def classify_transactions(records: DataFrame) -> DataFrame:
     """Decode transaction records; ``reason`` is null for accepted ones.
 
@@ -58,9 +70,9 @@ def classify_transactions(records: DataFrame) -> DataFrame:
     not exactly ``yyyy-MM-dd HH:mm:ss``.  ``timestamp`` (record time) is
     kept for log-order computations.
     """
-    v = parse_json(F.col("value"))
+    v = F.col("_v")
     ok, values = declared_fields(v, TRANSACTION_FIELDS)
-    parsed = records.where(F.col("value").isNotNull()).select(
+    parsed = with_parsed_value(records.where(F.col("value").isNotNull())).select(
         "topic",
         "partition",
         "offset",
@@ -112,7 +124,7 @@ def classify_changes(
     plus ``reason`` - null for tombstones and accepted events.
     """
     fields = row_fields if row_fields is not None else CUSTOMER_FIELDS
-    v = parse_json(F.col("value"))
+    v = F.col("_v")
     ok_after, values = declared_fields(v, fields, "$.after")
     ok_op, op_values = declared_fields(v, {"op": "text"})
     ok = v.isNotNull() & is_object(v) & nested_object_ok(v, "$.after") & ok_after
@@ -120,7 +132,7 @@ def classify_changes(
         ok = ok & ok_op
     after = get_field(v, "$.after")
     tombstone = F.col("value").isNull()
-    return records.where(F.col("topic") == F.lit(topic)).select(
+    return with_parsed_value(records.where(F.col("topic") == F.lit(topic))).select(
         "topic",
         "partition",
         "offset",
