@@ -25,42 +25,58 @@ from cardwatch.operators.decode import classify_changes, key_id
 from cardwatch.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_TOPIC, RECORD_FRAME
 
 
-def latest_non_null(column: str, order: str = "offset") -> Column:
-    """Value of ``column`` at the highest ``order`` among rows where it is not null."""
-    return F.max_by(F.col(column), F.when(F.col(column).isNotNull(), F.col(order))).alias(column)
+def _rank(rank: list[str]) -> Column:
+    return F.col(rank[0]) if len(rank) == 1 else F.struct(*rank)
 
 
-def fold_customers(changes: DataFrame, attributes: list[str] | None = None) -> DataFrame:
+def latest_non_null(column: str, rank: list[str] | None = None) -> Column:
+    """Value of ``column`` at the highest ``rank`` among rows where it is not null.
+
+    ``rank`` is the log order (``["offset"]`` by default); several columns
+    compare lexicographically.
+    """
+    r = _rank(rank or ["offset"])
+    return F.max_by(F.col(column), F.when(F.col(column).isNotNull(), r)).alias(column)
+
+
+def fold_customers(
+    changes: DataFrame, attributes: list[str] | None = None, rank: list[str] | None = None
+) -> DataFrame:
     """Current customer table: latest non-null value of each attribute per id, deletes ignored."""
     attrs = attributes or CUSTOMER_ATTRIBUTES
     return (
         changes.where(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(*[latest_non_null(c) for c in attrs])
+        .agg(*[latest_non_null(c, rank) for c in attrs])
         .withColumnRenamed("id", "customer_id")
     )
 
 
-def customer_versions(changes: DataFrame, attributes: list[str] | None = None, order: str = "offset") -> DataFrame:
+def customer_versions(
+    changes: DataFrame, attributes: list[str] | None = None, rank: list[str] | None = None
+) -> DataFrame:
     """Each version of a customer's folded record with the span it was in force.
 
-    Rows are ordered per id by change time then ``order``; the version after
-    a change time is the fold of every row up to that time.  Only times at
-    which the version differs (null-safe) from the previous one are kept.
-    Output: ``customer_id, valid_from, valid_to, <attributes>``; ``valid_to``
-    is null for the version in force now.
+    The version in force from a change time on is the fold (latest non-null
+    value by ``rank``, log offset by default) of every row of that id with
+    a change time at or before it.  Only times at which the version differs
+    (null-safe) from the previous one are kept.  Output: ``customer_id,
+    valid_from, valid_to, <attributes>``; ``valid_to`` is null for the
+    version in force now.
     """
     attrs = attributes or CUSTOMER_ATTRIBUTES
-    rows = changes.where(F.col("id").isNotNull()).select("id", "change_ts", order, *attrs)
+    rank = rank or ["offset"]
+    rows = changes.where(F.col("id").isNotNull()).select("id", "change_ts", *[c for c in rank if c != "change_ts"], *attrs)
     by_id = Window.partitionBy("id")
     upto_time = by_id.orderBy("change_ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    r = _rank(rank)
     folded = rows.select(
         "id",
         "change_ts",
-        order,
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order))).over(upto_time).alias(c) for c in attrs],
+        r.alias("_r"),
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), r)).over(upto_time).alias(c) for c in attrs],
     )
-    in_order = by_id.orderBy("change_ts", order)
+    in_order = by_id.orderBy("change_ts", "_r")
     last_at_time = folded.withColumn("_next_ts", F.lead("change_ts").over(in_order)).where(
         F.col("_next_ts").isNull() | (F.col("_next_ts") != F.col("change_ts"))
     )
@@ -78,6 +94,23 @@ def customer_versions(changes: DataFrame, attributes: list[str] | None = None, o
     )
 
 
+def upsert_by_key(changes: DataFrame, key: str, rank: list[str], attributes: list[str] | None = None) -> DataFrame:
+    """Upsert reading of flat change rows: the highest-``rank`` change per key wins.
+
+    A winning change with ``op = "d"`` removes the key; otherwise the row is
+    that change's full image, nulls included.
+    """
+    attrs = attributes or CUSTOMER_ATTRIBUTES
+    latest = (
+        changes.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.max_by(F.struct("op", *attrs), _rank(rank)).alias("r"))
+    )
+    return latest.where(~F.col("r.op").eqNullSafe(F.lit("d"))).select(
+        F.col(key).alias("customer_id"), *[F.col(f"r.{c}").alias(c) for c in attrs]
+    )
+
+
 def upsert_table(
     records: DataFrame,
     topic: str = CUSTOMER_TOPIC,

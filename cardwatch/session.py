@@ -78,3 +78,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED_CONF = "spark.cardwatch.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``cardwatch`` package importable by Python workers.
+
+    Operators that run Python on executors (the keyed state of the live
+    monitor) need the package there.  Deployments normally pass it with
+    ``--py-files`` or install it on the nodes; otherwise it is zipped once
+    per application and added with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="cardwatch-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "cardwatch"), "zip", root_dir=os.path.dirname(package_dir), base_dir="cardwatch"
+    )
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_CONF, "true")
