@@ -222,3 +222,170 @@ SELECT * FROM ("""
     + _WINDOWED.format(source="current_enriched")
     + ") WHERE total_credit_spend > avg_credit_spend"
 )
+
+REFUND_TRANSACTIONS_SQL = _with("""
+SELECT "partition", "offset", userid, event_time, amount, credit_card_number FROM tx WHERE amount < 0""")
+
+CARD_BURST_GROUPS_SQL = _with("""
+SELECT userid, credit_card_number, transaction_timestamp, count(*) AS transactions, sum(amount) AS total_amount
+FROM tx WHERE credit_card_number IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2""")
+
+ARRIVAL_LAG_HISTOGRAM_SQL = _with("""
+SELECT CAST(floor((epoch_us(record_ts) - epoch_us(event_time)) / 3600000000.0) AS BIGINT) AS lag_hours,
+       count(*) AS transactions
+FROM tx GROUP BY 1""")
+
+DUPLICATE_PAYLOAD_AUDIT_SQL = """
+SELECT decode(value) AS payload, count(*) AS copies,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM tx_records WHERE value IS NOT NULL
+GROUP BY value HAVING count(*) >= 2"""
+
+UNMATCHED_TRANSACTIONS_SQL = _with("""
+SELECT t."partition", t."offset", t.userid, t.event_time, c.customer_id IS NOT NULL AS known_later
+FROM tx t LEFT JOIN customers c ON t.userid = c.customer_id
+WHERE NOT EXISTS (SELECT 1 FROM enriched e WHERE e."partition" = t."partition" AND e."offset" = t."offset")""")
+
+THRESHOLD_ASOF_VS_CURRENT_SQL = _with("""
+SELECT e."partition", e."offset", e.userid, e.avg_credit_spend AS asof_threshold,
+       c.avg_credit_spend AS current_threshold
+FROM enriched e JOIN customers c ON e.userid = c.customer_id
+WHERE e.avg_credit_spend IS DISTINCT FROM c.avg_credit_spend""")
+
+ALERT_NULL_KEY_ROWS_SQL = _with("""
+SELECT "partition", "offset", userid, credit_card_number IS NULL AS card_missing, email IS NULL AS email_missing
+FROM enriched WHERE credit_card_number IS NULL OR email IS NULL""")
+
+CUSTOMER_AVERAGE_WINDOW_SPEND_SQL = _with("""
+, per_window AS (
+  SELECT userid, time_bucket(INTERVAL 2 HOUR, event_time) AS ws, sum(amount) AS total
+  FROM enriched GROUP BY ALL HAVING sum(amount) IS NOT NULL
+)
+SELECT w.userid, count(*) AS windows, avg(w.total) AS mean_window_spend, c.avg_credit_spend AS stored_threshold
+FROM per_window w LEFT JOIN customers c ON w.userid = c.customer_id
+GROUP BY w.userid, c.avg_credit_spend""")
+
+ALERT_SHARE_BY_DAY_SQL = _with("""
+, groups AS (
+  SELECT time_bucket(INTERVAL 2 HOUR, event_time) AS ws, CAST(event_time AS DATE) AS day, userid,
+         credit_card_number, full_name, email, transaction_timestamp,
+         count(*) AS n, sum(amount) AS total, max(avg_credit_spend) AS threshold
+  FROM enriched GROUP BY ALL
+)
+SELECT day, CAST(sum(n) AS BIGINT) AS transactions,
+       CAST(sum(CASE WHEN credit_card_number IS NOT NULL AND email IS NOT NULL AND total > threshold
+                     THEN n ELSE 0 END) AS BIGINT) AS alerting,
+       sum(CASE WHEN credit_card_number IS NOT NULL AND email IS NOT NULL AND total > threshold
+                THEN n ELSE 0 END) / sum(n) AS share
+FROM groups GROUP BY day""")
+
+BEYOND_GRACE_TRANSACTIONS_SQL = _with("""
+, ordered AS (
+  SELECT *, max(event_time) OVER (ORDER BY record_ts, "partition", "offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_event_time
+  FROM tx
+)
+SELECT "partition", "offset", userid, event_time, max_prior_event_time
+FROM ordered WHERE event_time <= max_prior_event_time - INTERVAL 24 HOUR""")
+
+HOT_KEY_SPEND_BY_WINDOW_SQL = _with("""
+, counts AS (SELECT userid, count(*) AS n FROM tx GROUP BY userid),
+ranked AS (
+  SELECT userid, row_number() OVER (ORDER BY n DESC, userid) AS rank FROM counts QUALIFY rank <= 10
+)
+SELECT CAST(r.rank AS INTEGER) AS rank, t.userid,
+       strftime(time_bucket(INTERVAL 2 HOUR, t.event_time), '%Y-%m-%d %H:%M:%S') AS window_start,
+       count(*) AS transactions, sum(t.amount) AS total_amount
+FROM tx t JOIN ranked r ON t.userid = r.userid GROUP BY ALL""")
+
+LOG_OFFSET_AUDIT_SQL = """
+WITH records AS (
+  SELECT topic, "partition", "offset", "timestamp" FROM tx_records
+  UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM holder_changes
+),
+per_offset AS (
+  SELECT topic, "partition", "offset", count(*) AS n, max("timestamp") AS ts FROM records GROUP BY ALL
+),
+lagged AS (
+  SELECT *, lag(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev_ts FROM per_offset
+)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       CAST(sum(n) AS BIGINT) AS records,
+       CAST(max("offset") - min("offset") + 1 - count(*) AS BIGINT) AS missing,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated,
+       CAST(sum(CASE WHEN ts < prev_ts THEN n ELSE 0 END) AS BIGINT) AS late_records
+FROM lagged GROUP BY ALL"""
+
+_HOLDER_RULES = """
+WITH ruled AS (
+  SELECT id, first_name, last_name, dob, email, avg_credit_spend,
+    CASE WHEN id IS NULL THEN 'null id'
+         WHEN length(first_name) > 50 THEN 'first_name longer than 50'
+         WHEN length(last_name) > 50 THEN 'last_name longer than 50'
+         WHEN length(email) > 50 THEN 'email longer than 50'
+         WHEN length(dob) > 10 THEN 'dob longer than 10' END AS rule
+  FROM cardholders
+),
+variants AS (
+  SELECT id, count(*) AS v
+  FROM (SELECT DISTINCT id, first_name, last_name, dob, email, avg_credit_spend FROM ruled WHERE rule IS NULL)
+  GROUP BY id
+),
+checked AS (
+  SELECT r.id, r.first_name, r.last_name, r.dob, r.email, r.avg_credit_spend,
+         coalesce(r.rule, CASE WHEN v.v > 1 THEN 'duplicate key' END) AS rule
+  FROM ruled r LEFT JOIN variants v ON r.id = v.id
+)"""
+
+HOLDER_TABLE_LOAD_SQL = _HOLDER_RULES + """
+SELECT DISTINCT id, first_name, last_name, dob, email, avg_credit_spend FROM checked WHERE rule IS NULL"""
+
+HOLDER_LOAD_VIOLATIONS_SQL = _HOLDER_RULES + """
+SELECT * FROM checked WHERE rule IS NOT NULL"""
+
+THRESHOLD_BULK_UPDATE_SQL = """
+WITH deltas AS (
+  SELECT first_name, sum(delta) AS s FROM holder_edits
+  WHERE first_name IS NOT NULL AND delta IS NOT NULL GROUP BY first_name
+)
+SELECT c.id, c.first_name, c.last_name, c.dob, c.email,
+       CASE WHEN d.s IS NULL THEN c.avg_credit_spend ELSE c.avg_credit_spend + d.s END AS avg_credit_spend
+FROM cardholders c LEFT JOIN deltas d ON c.first_name = d.first_name"""
+
+CUSTOMER_UPSERT_TABLE_SQL = _with("""
+, usable AS (
+  SELECT key_id, "offset", false AS tomb, j FROM ch_checked WHERE ok
+  UNION ALL
+  SELECT TRY_CAST(json_extract(decode("key"), '$.id') AS INTEGER), "offset", true, NULL
+  FROM holder_changes WHERE topic = 'cdc.public.cardholders' AND value IS NULL
+),
+last_record AS (
+  SELECT key_id, arg_max({'tomb': tomb, 'j': j}, "offset") AS r FROM usable
+  WHERE key_id IS NOT NULL GROUP BY key_id
+)
+SELECT CAST(key_id AS DOUBLE) AS customer_id,
+       json_extract_string(r.j, '$.after.first_name') AS first_name,
+       json_extract_string(r.j, '$.after.last_name') AS last_name,
+       json_extract_string(r.j, '$.after.dob') AS dob,
+       json_extract_string(r.j, '$.after.email') AS email,
+       TRY_CAST(json_extract(r.j, '$.after.avg_credit_spend') AS DOUBLE) AS avg_credit_spend
+FROM last_record
+WHERE NOT r.tomb AND coalesce(json_type(r.j, '$.after'), 'NULL') = 'OBJECT'""")
+
+LIVE_CUSTOMER_KEYS_SQL = """
+WITH records AS (
+  SELECT TRY_CAST(json_extract(decode("key"), '$.id') AS INTEGER) AS key_id, "offset",
+         CASE WHEN json_valid(decode(value)) THEN decode(value) END AS j,
+         value IS NOT NULL AS has_value
+  FROM holder_changes WHERE topic = 'cdc.public.cardholders'
+),
+flagged AS (
+  SELECT key_id, "offset",
+         has_value AND NOT coalesce(json_type(j) = 'OBJECT'
+                                    AND coalesce(json_type(j, '$.after'), 'NULL') = 'NULL', false) AS present
+  FROM records
+)
+SELECT CAST(key_id AS DOUBLE) AS customer_id
+FROM (SELECT key_id, arg_max(present, "offset") AS present FROM flagged WHERE key_id IS NOT NULL GROUP BY key_id)
+WHERE present"""

@@ -61,16 +61,21 @@ def duck_for(source_dir: str):
     return con
 
 
+import pandas as _pd
+
+_NA, _NAT = _pd.NA, _pd.NaT
+
+
 def canon(x):
-    """A comparable text form of one cell (floats to 6 decimals, integral floats as ints)."""
-    if x is None:
-        return "None"
+    """A comparable form of one cell: floats stay floats (integral ones become ints), the rest text."""
+    if x is None or x is _NA or x is _NAT:
+        return None
     if isinstance(x, float):
         if math.isnan(x):
-            return "None"
+            return None
         if x.is_integer() and abs(x) < 1e15:
             return str(int(x))
-        return "%.6f" % x
+        return x
     if hasattr(x, "item") and not isinstance(x, (str, bytes)):
         return canon(x.item())
     if isinstance(x, (bytes, bytearray)):
@@ -78,8 +83,12 @@ def canon(x):
     return str(x)
 
 
+def _sort_key(row):
+    return tuple(("" if v is None else ("%.3f" % v if isinstance(v, float) else v)) for v in row)
+
+
 def normalise(pdf):
-    """Sort a result frame into a canonical multiset of text rows."""
+    """Canonical, sorted rows of a result frame and its sorted column names."""
     import pandas as pd
 
     df = pdf.copy()
@@ -88,8 +97,24 @@ def normalise(pdf):
             s = df[c]
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            df[c] = s.astype("datetime64[us]").astype(str).replace("NaT", "None")
-        else:
-            df[c] = df[c].map(canon)
+            df[c] = s.astype("datetime64[us]").astype(str).replace("NaT", None)
     cols = sorted(df.columns)
-    return sorted(map(tuple, df[cols].astype(str).values.tolist())), cols
+    rows = [tuple(canon(v) for v in r) for r in df[cols].astype(object).values.tolist()]
+    return sorted(rows, key=_sort_key), cols
+
+
+def same_rows(a, b) -> bool:
+    """Row lists equal, floats within 1e-9 relative (1e-6 absolute)."""
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) or isinstance(y, float):
+                try:
+                    if not math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-6):
+                        return False
+                except (TypeError, ValueError):
+                    return False
+            elif x != y:
+                return False
+    return True
