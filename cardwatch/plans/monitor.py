@@ -41,7 +41,7 @@ from cardwatch.operators.enrich import enrich_asof, enrich_current, enriched_vie
 from cardwatch.schemas import ALERT_KEYS, CUSTOMER_ATTRIBUTES
 from cardwatch.session import use_utc
 from cardwatch.sinks import write_table
-from cardwatch.sources import read_log, table_path
+from cardwatch.sources import read_log, spread_small_input, table_path
 
 TX_LOG = "tx_records"
 CHANGE_LOG = "holder_changes"
@@ -52,7 +52,7 @@ CHANGE_LOG = "holder_changes"
 
 def tx_records(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_log(spark, table_path(source_dir, TX_LOG))
+    return spread_small_input(read_log(spark, table_path(source_dir, TX_LOG)))
 
 
 def change_records(spark: SparkSession, source_dir: str) -> DataFrame:
