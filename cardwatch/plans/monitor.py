@@ -38,7 +38,7 @@ from cardwatch.operators.decode import (
     decode_transactions,
 )
 from cardwatch.operators.enrich import enrich_asof, enrich_current, enriched_view, matched
-from cardwatch.schemas import ALERT_KEYS, CUSTOMER_ATTRIBUTES
+from cardwatch.schemas import ALERT_KEYS, CUSTOMER_ATTRIBUTES, CUSTOMER_TABLE
 from cardwatch.session import use_utc
 from cardwatch.sinks import write_table
 from cardwatch.sources import read_log, spread_small_input, table_path
@@ -121,7 +121,7 @@ def customer_table_build(spark: SparkSession, source_dir: str, output_dir: str |
     if output_dir:
         path = os.path.join(output_dir, "customers")
         write_table(customers, path, fmt="json")
-        return spark.read.schema(customers.schema).json(path)
+        return spark.read.schema(CUSTOMER_TABLE).json(path)
     return customers
 
 
@@ -382,5 +382,8 @@ def run_monitor(spark: SparkSession, source_dir: str, output_dir: str, register:
 def register_relations(spark: SparkSession, paths: dict[str, str]) -> None:
     """Name the monitor's relations as temporary views (replacing earlier ones)."""
     for name, path in paths.items():
-        reader = spark.read.json if name == "customers" else spark.read.parquet
-        reader(path).createOrReplaceTempView(name)
+        if name == "customers":
+            relation = spark.read.schema(CUSTOMER_TABLE).json(path)
+        else:
+            relation = spark.read.parquet(path)
+        relation.createOrReplaceTempView(name)

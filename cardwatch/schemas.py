@@ -70,6 +70,18 @@ HOLDER_TABLE = T.StructType(
     ]
 )
 
+# The monitor's current customer table (the fold of the change log).
+CUSTOMER_TABLE = T.StructType(
+    [
+        T.StructField("customer_id", T.IntegerType()),
+        T.StructField("first_name", T.StringType()),
+        T.StructField("last_name", T.StringType()),
+        T.StructField("dob", T.StringType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("avg_credit_spend", T.DoubleType()),
+    ]
+)
+
 # Length limits of the typed customer table, in characters.
 HOLDER_LIMITS = {"first_name": 50, "last_name": 50, "email": 50, "dob": 10}
 
