@@ -9,10 +9,10 @@ over the edge list, and it converges in O(log^2 n) rounds.  A high-degree
 address (one machine used by many cards) is just a large group in a keyed
 aggregation, never a pairwise expansion.
 
-Node ids are strings: cards are prefixed ``c:`` and addresses ``i:``, so
+Card clusters use string ids: cards are prefixed ``c:`` and addresses ``i:``, so
 the smallest node of a component is its smallest card in code-point order.
-Lineage is cut every round with a reliable checkpoint, so a lost executor
-recomputes at most one round.
+Each round's edges are written to the shared checkpoint folder, so a lost
+executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.session import materialize
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a node to the node's smallest neighbourhood member."""
@@ -41,23 +43,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(hubs).where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _edge_set(edges: DataFrame) -> tuple[int, int | None]:
+    """Size and order-free digest of a set of edges, to see whether a round changed it."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its component.
 
-    ``edges`` has string columns ``a`` and ``b``.  Returns ``node, component``
-    for every node that appears in an edge (a self-loop ``(x, x)`` makes an
-    isolated node appear).  Requires a checkpoint directory.
+    ``edges`` has columns ``a`` and ``b`` of one orderable type.  Returns
+    ``node, component`` for every node that appears in an edge (a self-loop
+    ``(x, x)`` makes an isolated node appear).  Rounds go on until one changes nothing.
     """
+    edges = materialize(edges.select("a", "b").distinct(), "edges")
     nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
-    current = edges.where(F.col("a") != F.col("b")).select("a", "b").distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    current = edges.where(F.col("a") != F.col("b"))
+    before, after = None, _edge_set(current)
+    while after != before:
+        current = materialize(_small_star(_large_star(current)), "edges")
+        before, after = after, _edge_set(current)
     # converged: every edge joins a node to its component's smallest node
     stars = current.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component"))
     labels = stars.groupBy("node").agg(F.min("component").alias("component"))
@@ -66,7 +70,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
-def card_clusters(transactions: DataFrame, max_rounds: int = 64) -> DataFrame:
+def card_clusters(transactions: DataFrame) -> DataFrame:
     """Cards grouped into clusters linked by shared addresses.
 
     Returns ``credit_card_number, cluster, size``: ``cluster`` is the
@@ -82,7 +86,7 @@ def card_clusters(transactions: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.concat(F.lit("c:"), F.col("credit_card_number")).alias("a"),
         F.concat(F.lit("i:"), F.col("ip_address")).alias("b"),
     )
-    labels = connected_components(edges, max_rounds)
+    labels = connected_components(edges)
     cards = labels.where(F.col("node").startswith("c:")).select(
         F.substring(F.col("node"), 3, 1 << 30).alias("credit_card_number"),
         F.substring(F.col("component"), 3, 1 << 30).alias("cluster"),

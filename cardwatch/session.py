@@ -10,10 +10,11 @@ when a session has none (local runs and tests) is a private one created.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC_CONF = "spark.sql.session.timeZone"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -61,14 +62,14 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  If the session has
-    none, a private folder is created and registered, which is only
-    appropriate for local runs.
+    Reads ``spark.checkpoint.dir`` from the session.  A local session without
+    one gets a private folder; a cluster needs a folder that the driver and all
+    executors share, so there a missing setting is an error.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="cardwatch-")
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
@@ -80,6 +81,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor never recomputes what lies before),
+    lets several branches share one computation, and gives Spark the table's
+    measured size, on which it decides whether to broadcast it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED_CONF = "spark.cardwatch.pyfiles.shipped"
 
 
