@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cardwatch.llm.common import words
 from cardwatch.session import materialize
 
-RANGE_DOCS = 10_000
+RANGE_DOCS = 1_000
 
 
 def _share_out(nodes: DataFrame, parent: list[str], level: str) -> DataFrame:
@@ -128,8 +128,9 @@ def mix_documents(
         .agg(F.min_by(F.struct("range", "before"), "range").alias("last")),
         "last-ranges",
     )
-    inside = placed.join(last, names).where(F.col("range") == F.col("last.range"))
-    taken = F.col("last.before") + F.sum("tokens").over(Window.partitionBy(*names).orderBy("place"))
+    # joined and ordered by range too, so that only the rows of that range meet in a task
+    inside = placed.join(last.select(*names, "last.range", "last.before"), [*names, "range"])
+    taken = F.col("before") + F.sum("tokens").over(Window.partitionBy(*names, "range").orderBy("place"))
     ends = (
         inside.withColumn("taken", taken)
         .where(F.col("taken") <= F.col("rest"))
