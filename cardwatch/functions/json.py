@@ -27,8 +27,16 @@ _NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
 
 
 def parse_json(text: Column) -> Column:
-    """Parse JSON text (or UTF-8 bytes) into a variant; null when unparsable."""
-    return F.try_parse_json(text.cast("string"))
+    """Parse JSON text (or UTF-8 bytes) into a variant; null when unparsable.
+
+    The parser stops after the first value, so text behind it would pass unseen.
+    Parsed as the first of two array entries, a payload is accepted only if the
+    second entry and the end of the array follow it.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text.cast("string"), F.lit(',"end"]')))
+    complete = lambda v: (F.try_variant_get(v, "$[1]", "string") == "end") & F.try_variant_get(v, "$[2]", "variant").isNull()
+    # the one-element array keeps the parse from being repeated for each use
+    return F.get(F.transform(F.array(wrapped), lambda v: F.when(complete(v), F.try_variant_get(v, "$[0]", "variant"))), 0)
 
 
 def json_kind(v: Column) -> Column:

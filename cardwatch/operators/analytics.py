@@ -1,7 +1,6 @@
 """Analyst-facing statistics over the decoded and enriched transactions.
 
-Sketch-based aggregates (HyperLogLog++ distinct counts, Greenwald-Khanna
-quantiles) are built-in Spark aggregates with partial aggregation, so a
+Quantile sketches are built-in Spark aggregates with partial aggregation, so a
 customer with a third of all transactions is summarised map-side in every
 task and only sketches cross the shuffle.
 """
@@ -15,12 +14,15 @@ from cardwatch.functions.time import floor_micros, format_time, window_start
 from cardwatch.operators.ordered import running_aggregates
 
 
-def distinct_cards_per_window(transactions: DataFrame, seconds: int = 2 * 3600, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct card numbers per account and window (HyperLogLog++)."""
+def distinct_cards_per_window(transactions: DataFrame, seconds: int = 2 * 3600) -> DataFrame:
+    """Distinct card numbers per account and window.
+
+    Most windows hold a few cards, so removing repeats before counting moves
+    less data than a sketch for each window would, and is exact.
+    """
     df = transactions.where(F.col("credit_card_number").isNotNull())
-    agg = df.groupBy("userid", window_start(F.col("event_time"), seconds).alias("w")).agg(
-        F.approx_count_distinct("credit_card_number", rsd).alias("distinct_cards")
-    )
+    cards = df.select("userid", window_start(F.col("event_time"), seconds).alias("w"), "credit_card_number").distinct()
+    agg = cards.groupBy("userid", "w").agg(F.count(F.lit(1)).alias("distinct_cards"))
     return agg.select(
         format_time(F.col("w")).alias("window_start"), "userid", F.col("distinct_cards").cast("double")
     )

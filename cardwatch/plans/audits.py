@@ -13,7 +13,7 @@ from cardwatch.operators import analytics, audits
 from cardwatch.operators.components import card_clusters
 from cardwatch.plans.monitor import change_records, enriched_full, transactions, tx_records
 from cardwatch.schemas import TRANSACTION_FIELDS
-from cardwatch.session import checkpoint_root
+from cardwatch.session import checkpoint_root, materialize
 from cardwatch.sources import read_table
 from cardwatch.sources.landing import land_payloads
 
@@ -72,7 +72,7 @@ def card_ip_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def spend_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each enriched transaction scored against its customer's earlier amounts and cards."""
-    return analytics.spend_anomaly_scores(enriched_full(spark, source_dir))
+    return analytics.spend_anomaly_scores(materialize(enriched_full(spark, source_dir), "enriched-transactions"))
 
 
 def transaction_json_encode(spark: SparkSession, source_dir: str) -> DataFrame:

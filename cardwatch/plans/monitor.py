@@ -39,9 +39,9 @@ from cardwatch.operators.decode import (
 )
 from cardwatch.operators.enrich import enrich_asof, enrich_current, enriched_view, matched
 from cardwatch.schemas import ALERT_KEYS, CUSTOMER_ATTRIBUTES, CUSTOMER_TABLE
-from cardwatch.session import use_utc
+from cardwatch.session import materialize, use_utc
 from cardwatch.sinks import write_table
-from cardwatch.sources import read_log, spread_small_input, table_path
+from cardwatch.sources import read_log, table_path
 
 TX_LOG = "tx_records"
 CHANGE_LOG = "holder_changes"
@@ -52,7 +52,7 @@ CHANGE_LOG = "holder_changes"
 
 def tx_records(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread_small_input(read_log(spark, table_path(source_dir, TX_LOG)))
+    return read_log(spark, table_path(source_dir, TX_LOG))
 
 
 def change_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,8 +72,13 @@ def changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enriched_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All decoded transactions, left-outer as-of joined to customer versions."""
-    return enrich_asof(transactions(spark, source_dir), customer_versions(changes(spark, source_dir)))
+    """All decoded transactions, left-outer as-of joined to customer versions.
+
+    The join reads its left side twice, so the decoded log is written first:
+    the raw log is scanned and parsed once, whatever its size.
+    """
+    decoded = materialize(transactions(spark, source_dir), "decoded-transactions")
+    return enrich_asof(decoded, customer_versions(changes(spark, source_dir)))
 
 
 def enriched_full(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,6 +86,11 @@ def enriched_full(spark: SparkSession, source_dir: str) -> DataFrame:
     return matched(enriched_all(spark, source_dir))
 
 
+def account_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alert changes of the account rule; its ordered totals read the written enriched rows."""
+    return A.alert_changelog(materialize(enriched_full(spark, source_dir), "enriched-transactions"))
+
+
 # ---------------------------------------------------------------- decoding
 
 
@@ -282,35 +292,36 @@ def stolen_card_alerts_current(spark: SparkSession, source_dir: str) -> DataFram
 def alert_null_key_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enriched rows the written rule cannot group (null card or email).
 
-    With ``output_dir`` they are appended to ``<output_dir>/rejects/alert_keys``.
+    With ``output_dir`` they are written to ``<output_dir>/rejects/alert_keys``, replacing an earlier run.
     """
     rows = A.null_key_rows(enriched_full(spark, source_dir))
     if output_dir:
         path = os.path.join(output_dir, "rejects", "alert_keys")
-        rows.write.mode("append").parquet(path)
+        write_table(rows, path)
+        return spark.read.parquet(path)
     return rows
 
 
 def overspend_alert_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alert upserts and withdrawals of the account rule, replayed one transaction at a time."""
-    return A.alert_changelog(enriched_full(spark, source_dir)).drop("timestamp")
+    return account_changelog(spark, source_dir).drop("timestamp")
 
 
 def alert_changelog_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alert changes as JSON key/value records."""
-    return A.changelog_records(A.alert_changelog(enriched_full(spark, source_dir))).select(
+    return A.changelog_records(account_changelog(spark, source_dir)).select(
         "partition", "offset", "key", "value"
     )
 
 
 def alert_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alert upserts as documents with retry-safe ids."""
-    return A.alert_documents(A.alert_changelog(enriched_full(spark, source_dir)))
+    return A.alert_documents(account_changelog(spark, source_dir))
 
 
 def alert_documents_value_only(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alert upserts in the original stored shape: value columns under fresh ids."""
-    return A.value_only_documents(A.alert_changelog(enriched_full(spark, source_dir)))
+    return A.value_only_documents(account_changelog(spark, source_dir))
 
 
 def alert_share_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -338,10 +349,10 @@ def customer_average_window_spend(spark: SparkSession, source_dir: str) -> DataF
 
 
 def write_rejects(spark: SparkSession, source_dir: str, output_dir: str) -> None:
-    """Append both logs' rejected records to the queryable reject log."""
+    """Write both logs' rejected records to the queryable reject log, replacing an earlier run's."""
     rejects = os.path.join(output_dir, "rejects")
-    transaction_rejects(spark, source_dir).write.mode("append").parquet(os.path.join(rejects, "transactions"))
-    change_log_rejects(spark, source_dir).write.mode("append").parquet(os.path.join(rejects, "changes"))
+    write_table(transaction_rejects(spark, source_dir), os.path.join(rejects, "transactions"))
+    write_table(change_log_rejects(spark, source_dir), os.path.join(rejects, "changes"))
 
 
 RELATIONS = {

@@ -6,21 +6,31 @@
 * :func:`alert_table_pull` writes the alert changelog and reads it back
   once, compacted by window and key.
 * :func:`build_alert_table` / :func:`backfill_alert_days` keep a
-  date-partitioned alert table: a backfill recomputes chosen days from all
-  input (earlier changes still apply) and replaces exactly those
-  partitions, so a rerun converges to the same table.
+  date-partitioned alert table: a backfill recomputes chosen days (all earlier
+  customer changes still apply) and replaces exactly those partitions, so a
+  rerun converges to the same table.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import alerts as A
-from cardwatch.plans.monitor import enriched_full, register_relations, run_monitor
-from cardwatch.session import scratch_path
+from cardwatch.operators.changes import customer_versions
+from cardwatch.operators.enrich import enrich_asof, matched
+from cardwatch.plans.monitor import (
+    account_changelog,
+    changes,
+    enriched_full,
+    register_relations,
+    run_monitor,
+    transactions,
+)
+from cardwatch.session import materialize, scratch_path
 from cardwatch.sinks import replace_partitions, write_table
 
 
@@ -33,12 +43,12 @@ def relation_registry(spark: SparkSession, source_dir: str, output_dir: str | No
     out = output_dir or scratch_path(spark, "monitor")
     paths = run_monitor(spark, source_dir, out, register=False)
     register_relations(spark, paths)
-    # replacing a relation: the enriched stream is re-registered from its written log
-    spark.read.parquet(paths["enriched_transactions"]).createOrReplaceTempView("enriched_transactions")
-    spark.catalog.dropTempView("stale_alerts")
-    counts = [
-        spark.sql(f"SELECT '{name}' AS relation, count(*) AS rows FROM {name}") for name in sorted(paths)
-    ]
+    # replace a relation: readers of the enriched stream by name now see refunds left out
+    spark.table("enriched_transactions").where("amount >= 0").createOrReplaceTempView("enriched_transactions")
+    # drop a relation: the account rule's alerts are no longer offered by name
+    spark.catalog.dropTempView("account_overspend_alerts")
+    offered = [name for name in sorted(paths) if spark.catalog.tableExists(name)]
+    counts = [spark.sql(f"SELECT '{name}' AS relation, count(*) AS rows FROM {name}") for name in offered]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
@@ -49,12 +59,12 @@ def alert_table_pull(spark: SparkSession, source_dir: str, output_dir: str | Non
     """Write the account rule's changelog records, then read the current alerts from them."""
     out = output_dir or scratch_path(spark, "alert-changelog")
     path = os.path.join(out, "alert_changelog")
-    write_table(A.changelog_records(A.alert_changelog(enriched_full(spark, source_dir))), path)
+    write_table(A.changelog_records(account_changelog(spark, source_dir)), path)
     return A.pull_alert_table(spark.read.parquet(path))
 
 
-def _dated_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    alerts = A.threshold_alerts(A.windowed_spend(enriched_full(spark, source_dir), A.ACCOUNT_KEYS))
+def _dated_alerts(enriched: DataFrame) -> DataFrame:
+    alerts = A.threshold_alerts(A.windowed_spend(enriched, A.ACCOUNT_KEYS))
     return alerts.withColumn("alert_date", F.to_date(F.to_timestamp("window_start"))).select(
         "alert_date", "window_start", "userid", "total_credit_spend", "avg_credit_spend"
     )
@@ -62,17 +72,21 @@ def _dated_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_alert_table(spark: SparkSession, source_dir: str, table_dir: str) -> None:
     """(Re)build the whole date-partitioned account alert table."""
-    write_table(_dated_alerts(spark, source_dir), table_dir, partition_by=["alert_date"])
+    write_table(_dated_alerts(enriched_full(spark, source_dir)), table_dir, partition_by=["alert_date"])
 
 
 def backfill_alert_days(spark: SparkSession, source_dir: str, table_dir: str, first_day: str, last_day: str) -> DataFrame:
-    """Recompute alerts for ``first_day``..``last_day`` and replace only those partitions.
+    """Recompute alerts for ``first_day``..``last_day`` and replace exactly those partitions.
 
-    All input is read (a window's alert depends on earlier changes); only
-    rows of the chosen days are written.  Returns the table's full contents.
+    Windows never cross midnight, so only the transactions of the chosen days
+    enter the join; all customer changes do.  Returns the table's full contents.
     """
-    days = F.col("alert_date").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
-    replace_partitions(_dated_alerts(spark, source_dir).where(days), table_dir, ["alert_date"])
+    first, last = date.fromisoformat(first_day), date.fromisoformat(last_day)
+    days = [str(first + timedelta(days=k)) for k in range((last - first).days + 1)]
+    chosen = transactions(spark, source_dir).where(F.to_date("event_time").between(F.lit(first), F.lit(last)))
+    chosen = materialize(chosen, "backfill-transactions")
+    enriched = matched(enrich_asof(chosen, customer_versions(changes(spark, source_dir))))
+    replace_partitions(materialize(_dated_alerts(enriched), "backfill-alerts"), table_dir, "alert_date", days)
     return spark.read.parquet(table_dir).select(
         "alert_date", "window_start", "userid", "total_credit_spend", "avg_credit_spend"
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
@@ -20,19 +21,15 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     writer.save(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df``; other partitions stay untouched.
+def replace_partitions(df: DataFrame, path: str, column: str, values: list[str], fmt: str = "parquet") -> None:
+    """Replace the partitions of ``column`` named in ``values``; others stay untouched.
 
-    Uses dynamic partition overwrite: a rerun after a failure rewrites the
-    same partitions, so the table converges to the same contents.
+    Each partition is written even if ``df`` has no rows for it, so rows of an
+    earlier run never survive in a partition that has become empty.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .format(fmt)
-        .partitionBy(*partition_by)
-        .save(path)
-    )
+    for value in values:
+        rows = df.where(F.col(column) == F.lit(value).cast(df.schema[column].dataType)).drop(column)
+        rows.write.mode("overwrite").format(fmt).save(os.path.join(path, f"{column}={value}"))
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> str:

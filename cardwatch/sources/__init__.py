@@ -23,20 +23,6 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer partitions than the cluster has cores.
-
-    JSON decoding is CPU-bound and runs one task per input split; a log
-    stored as a few large row groups would otherwise decode on a few cores.
-    Large logs (many files, many splits) are returned unchanged, so no
-    shuffle is added where the scan is already parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_log(spark: SparkSession, path: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
     """Read a whole record log from its first record (batch replay).
 

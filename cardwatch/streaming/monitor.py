@@ -1,328 +1,108 @@
 """The whole monitor as one continuous job.
 
-Spark rejects a stream joined to a streaming aggregate, and its built-in
-update-mode aggregate followed by a filter cannot withdraw an alert.  The
-monitor therefore uses one keyed stateful operator
-(``applyInPandasWithState``) over the union of both decoded logs, keyed by
-customer id.  Its state per customer is small: the customer's change rows
-(older ones collapsed into one base row) and the alert windows still open
-under the watermark.  Per micro-batch and customer it
-
-1. adds the batch's change rows,
-2. enriches each transaction, in log order, with the customer version in
-   force at its event time (or, in ``live`` mode, the latest version that
-   has arrived),
-3. adds the transaction to its two-hour window unless the watermark has
-   passed it, and emits an alert upsert when the window passes the
-   threshold or a withdrawal when a passing window stops passing.
-
-``foreachBatch`` then writes the enriched log, the alert changelog and the
-alert documents, one folder per batch id, so a retried batch overwrites
-itself.  Everything outside the per-customer state update runs in Spark.
+Each micro-batch of the two record logs runs the batch operators on what
+arrived, beside what earlier batches stored:
+
+1. its customer changes join the stored changes;
+2. its transactions are enriched with the customer version in force at their
+   event time, by the same point-in-time join as the batch jobs (or, in ``live``
+   mode, with the customer's latest version that has arrived);
+3. its spend continues the stored totals of the windows that it touches, and
+   each transaction that makes a window pass its threshold, or stop passing,
+   emits an alert upsert or a withdrawal.
+
+Changes and window totals are tables, so nothing expires: a transaction that
+arrives weeks late still finds its customer and its window.  A batch reads the
+changes of its own customers and the totals of its own days only; windows that get no
+more transactions are never read again.  Every output has one folder for each
+batch, so a retried batch replaces its own rows.
 """
 
 from __future__ import annotations
 
-import bisect
-import json
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cardwatch.functions.json import json_object
+from cardwatch.operators import alerts as A
+from cardwatch.operators.changes import customer_versions, fold_customers
 from cardwatch.operators.decode import decode_changes, decode_transactions
-from cardwatch.schemas import CUSTOMER_TOPIC, GRACE, TRANSACTION_TOPIC, WINDOW_SECONDS
-from cardwatch.session import ship_package
+from cardwatch.operators.enrich import ENRICHED_COLUMNS, enrich_asof, enrich_current, matched
+from cardwatch.schemas import ALERT_KEYS, TRANSACTION_TOPIC
 from cardwatch.sinks import write_batch
 from cardwatch.sources import read_log_stream
 from cardwatch.streaming import run_available
 
-ATTRS = ["first_name", "last_name", "email", "avg_credit_spend"]
-
-EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("userid", T.IntegerType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("record_ts", T.TimestampType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("change_ts", T.TimestampType()),
-        T.StructField("first_name", T.StringType()),
-        T.StructField("last_name", T.StringType()),
-        T.StructField("email", T.StringType()),
-        T.StructField("avg_credit_spend", T.DoubleType()),
-        T.StructField("credit_card_number", T.StringType()),
-        T.StructField("amount", T.DoubleType()),
-        T.StructField("transaction_timestamp", T.StringType()),
-    ]
-)
-
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("userid", T.IntegerType()),
-        T.StructField("record_ts", T.TimestampType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("credit_card_number", T.StringType()),
-        T.StructField("amount", T.DoubleType()),
-        T.StructField("transaction_timestamp", T.StringType()),
-        T.StructField("full_name", T.StringType()),
-        T.StructField("avg_credit_spend", T.DoubleType()),
-        T.StructField("email", T.StringType()),
-        T.StructField("window_start", T.StringType()),
-        T.StructField("total_credit_spend", T.DoubleType()),
-        T.StructField("alert_threshold", T.DoubleType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType([T.StructField("rows", T.StringType()), T.StructField("windows", T.StringType())])
-
+#: The alert rules by the prefix of their output folders: per account, and per card as the rule is written.
+RULES = {"": A.ACCOUNT_KEYS, "card_": ALERT_KEYS}
 
-def tagged_events(records: DataFrame) -> DataFrame:
-    """Both logs' decoded rows in one shape, keyed by customer id.
 
-    Change rows without a customer id (deletes) are dropped, as the fold
-    ignores them.  Only transactions carry ``event_time``, so only they move
-    the watermark.
-    """
-    tx = decode_transactions(records.where(F.col("topic") == F.lit(TRANSACTION_TOPIC)))
-    ch = decode_changes(records, CUSTOMER_TOPIC).where(F.col("id").isNotNull())
-    none = {f.name: F.lit(None).cast(f.dataType) for f in EVENT_SCHEMA.fields}
-    tx_rows = tx.select(
-        *[
-            {
-                "userid": F.col("userid"),
-                "kind": F.lit("tx"),
-                "record_ts": F.col("timestamp"),
-                "partition": F.col("partition"),
-                "offset": F.col("offset"),
-                "event_time": F.col("event_time"),
-                "credit_card_number": F.col("credit_card_number"),
-                "amount": F.col("amount"),
-                "transaction_timestamp": F.col("transaction_timestamp"),
-            }.get(f.name, none[f.name]).alias(f.name)
-            for f in EVENT_SCHEMA.fields
-        ]
-    )
-    ch_rows = ch.select(
-        *[
-            {
-                "userid": F.col("id"),
-                "kind": F.lit("change"),
-                "record_ts": F.col("change_ts"),
-                "partition": F.col("partition"),
-                "offset": F.col("offset"),
-                "change_ts": F.col("change_ts"),
-                "first_name": F.col("first_name"),
-                "last_name": F.col("last_name"),
-                "email": F.col("email"),
-                "avg_credit_spend": F.col("avg_credit_spend"),
-            }.get(f.name, none[f.name]).alias(f.name)
-            for f in EVENT_SCHEMA.fields
-        ]
+def _stored(spark: SparkSession, out: str, name: str, schema) -> DataFrame:
+    """A table of earlier batches; the schema is given because a batch may be empty."""
+    path = os.path.join(out, name)
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
+def enrich_batch(records: DataFrame, batch_id: int, out: str, live: bool) -> DataFrame:
+    """Store the batch's customer changes and enrich its transactions."""
+    spark = records.sparkSession
+    changes = decode_changes(records)
+    write_batch(changes, os.path.join(out, "changes"), batch_id)
+    transactions = decode_transactions(records.where(F.col("topic") == TRANSACTION_TOPIC))
+    known = _stored(spark, out, "changes", changes.schema.add("batch_id", "long")).where(F.col("batch_id") <= batch_id)
+    known = known.join(transactions.select(F.col("userid").alias("id")), "id", "left_semi")
+    if live:
+        enriched = enrich_current(transactions, fold_customers(known))
+    else:
+        enriched = matched(enrich_asof(transactions, customer_versions(known)))
+    path = write_batch(
+        enriched.select(*dict.fromkeys([*ENRICHED_COLUMNS, "partition", "offset", "event_time", "timestamp"])),
+        os.path.join(out, "enriched"),
+        batch_id,
     )
-    return tx_rows.unionByName(ch_rows)
-
-
-def _micros(series: pd.Series) -> list:
-    out = []
-    for v in series:
-        out.append(None if pd.isna(v) else int(pd.Timestamp(v).value // 1000))
-    return out
-
-
-def _clean(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def _fold(rows: list) -> tuple[list[int], list[list]]:
-    """Versions after each change time: latest non-null attribute values so far."""
-    times: list[int] = []
-    versions: list[list] = []
-    current = [None] * len(ATTRS)
-    for change_us, _offset, *attrs in rows:
-        for i, v in enumerate(attrs):
-            if v is not None:
-                current[i] = v
-        if times and times[-1] == change_us:
-            versions[-1] = list(current)
-        else:
-            times.append(change_us)
-            versions.append(list(current))
-    return times, versions
-
-
-def make_state_function(live: bool, grace_ms: int, window_ms: int, retention_ms: int):
-    """The per-customer state update; see the module docstring."""
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        userid = int(key[0])
-        pdf = pd.concat(list(batches), ignore_index=True)
-        rows, windows = [], {}
-        if state.exists:
-            saved_rows, saved_windows = state.get
-            rows = json.loads(saved_rows)
-            windows = {int(k): v for k, v in json.loads(saved_windows).items()}
-        watermark_ms = state.getCurrentWatermarkMs()
-        for start in [w for w in windows if w + window_ms <= watermark_ms]:
-            del windows[start]
-
-        changes = pdf[pdf["kind"] == "change"]
-        new_rows = [
-            [c, int(o), *[_clean(changes[a].iloc[i]) for a in ATTRS]]
-            for i, (c, o) in enumerate(zip(_micros(changes["change_ts"]), changes["offset"]))
-        ]
-        txs = pdf[pdf["kind"] == "tx"].sort_values(["record_ts", "partition", "offset"], kind="stable")
-        out = []
-
-        def alert(tx, version):
-            event_ms = int(pd.Timestamp(tx.event_time).value // 1_000_000)
-            if event_ms < watermark_ms:
-                return
-            start = event_ms - (event_ms % window_ms)
-            total, top, alerting = windows.get(start, [None, None, False])
-            amount = _clean(tx.amount)
-            if amount is not None:
-                total = float(amount) if total is None else total + float(amount)
-            threshold = version[ATTRS.index("avg_credit_spend")]
-            if threshold is not None:
-                top = float(threshold) if top is None else max(top, float(threshold))
-            passing = bool(total is not None and top is not None and total > top)
-            window_text = pd.Timestamp(start, unit="ms").strftime("%Y-%m-%d %H:%M:%S")
-            if passing:
-                out.append(("upsert", tx, None, window_text, total, top))
-            elif alerting:
-                out.append(("tombstone", tx, None, window_text, None, None))
-            windows[start] = [total, top, passing]
-
-        if live:
-            rows.extend(new_rows)
-            events = [("change", r[0], r) for r in new_rows]
-            events += [("tx", int(pd.Timestamp(t.record_ts).value // 1000), t) for t in txs.itertuples()]
-            events.sort(key=lambda e: (e[1], 0 if e[0] == "change" else 1))
-            current = [None] * len(ATTRS)
-            if rows[: len(rows) - len(new_rows)]:
-                _, vs = _fold(sorted(rows[: len(rows) - len(new_rows)], key=lambda r: (r[0], r[1])))
-                current = vs[-1]
-            seen = bool(rows[: len(rows) - len(new_rows)])
-            for kind, _, item in events:
-                if kind == "change":
-                    seen = True
-                    for i, v in enumerate(item[2:]):
-                        if v is not None:
-                            current[i] = v
-                elif seen:
-                    out.append(("enriched", item, list(current), None, None, None))
-                    alert(item, current)
-        else:
-            rows.extend(new_rows)
-            rows.sort(key=lambda r: (r[0], r[1]))
-            times, versions = _fold(rows)
-            for t in txs.itertuples():
-                idx = bisect.bisect_right(times, int(pd.Timestamp(t.event_time).value // 1000)) - 1
-                if idx < 0:
-                    continue
-                out.append(("enriched", t, versions[idx], None, None, None))
-                alert(t, versions[idx])
+    return spark.read.parquet(path)
 
-        # collapse change rows far behind the watermark into one base row
-        horizon_us = (watermark_ms - retention_ms) * 1000
-        old = [r for r in rows if r[0] < horizon_us]
-        if len(old) > 1:
-            _, vs = _fold(sorted(old, key=lambda r: (r[0], r[1])))
-            base = [old[-1][0], max(r[1] for r in old), *vs[-1]]
-            rows = [base] + [r for r in rows if r[0] >= horizon_us]
-        state.update((json.dumps(rows), json.dumps({str(k): v for k, v in windows.items()})))
 
-        if out:
-            records = []
-            for kind, t, version, window_text, total, top in out:
-                first, last, email, spend = version if version is not None else (None, None, None, None)
-                name = " ".join(p for p in (first, last) if p is not None) if kind == "enriched" else None
-                records.append(
-                    {
-                        "kind": kind,
-                        "userid": userid,
-                        "record_ts": t.record_ts,
-                        "partition": int(t.partition),
-                        "offset": int(t.offset),
-                        "event_time": t.event_time,
-                        "credit_card_number": _clean(t.credit_card_number),
-                        "amount": _clean(t.amount),
-                        "transaction_timestamp": t.transaction_timestamp,
-                        "full_name": name,
-                        "avg_credit_spend": spend if kind == "enriched" else None,
-                        "email": email if kind == "enriched" else None,
-                        "window_start": window_text,
-                        "total_credit_spend": total,
-                        "alert_threshold": top,
-                    }
-                )
-            yield pd.DataFrame.from_records(records, columns=OUTPUT_SCHEMA.fieldNames())
-
-    return update
-
-
-def monitor_updates(
-    records: DataFrame,
-    live: bool = False,
-    grace: str = GRACE,
-    window_seconds: int = WINDOW_SECONDS,
-    retention_days: int = 7,
-) -> DataFrame:
-    """Enriched rows and alert changes of the account rule, from a record-log stream."""
-    ship_package(records.sparkSession)
-    grace_ms = int(pd.Timedelta(grace).total_seconds() * 1000)
-    fn = make_state_function(live, grace_ms, window_seconds * 1000, retention_days * 86_400_000)
-    events = tagged_events(records).withWatermark("event_time", grace)
-    return events.groupBy("userid").applyInPandasWithState(
-        fn, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def continue_alerts(enriched: DataFrame, batch_id: int, out: str, prefix: str, keys: list[str]) -> DataFrame:
+    """Alert changes of a batch, whose windows start from the totals of earlier batches."""
+    windows = A.with_window(enriched).dropna(subset=keys).withColumn("day", F.to_date("window_ts"))
+    totals = windows.groupBy("day", "window_ts", *keys).agg(
+        F.sum("amount").alias("amount"), F.max("avg_credit_spend").alias("avg_credit_spend")
     )
-
-
-def write_monitor_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Write one batch's enriched rows, alert changelog records and alert documents."""
-    batch = batch.persist()
-    try:
-        enriched = batch.where(F.col("kind") == "enriched").select(
-            "userid", "credit_card_number", "amount", "transaction_timestamp", "full_name", "avg_credit_spend",
-            "email", "partition", "offset", "event_time", F.col("record_ts").alias("timestamp"),
-        )
-        write_batch(enriched, os.path.join(out, "enriched"), batch_id)
-        changes = batch.where(F.col("kind").isin("upsert", "tombstone"))
-        value = json_object(
+    root = os.path.join(out, f"{prefix}totals")
+    totals.write.mode("overwrite").partitionBy("day").parquet(os.path.join(root, f"batch_id={batch_id}"))
+    days = [row.day for row in windows.select("day").distinct().collect()]  # as many as the batch has dates
+    earlier = _stored(enriched.sparkSession, out, f"{prefix}totals", totals.schema.add("batch_id", "long")).where(
+        (F.col("batch_id") < batch_id) & F.col("day").isin(days)
+    )
+    carried = (
+        earlier.join(windows.select("window_ts", *keys), ["window_ts", *keys], "left_semi")
+        .groupBy("window_ts", *keys)
+        .agg(F.sum("amount").alias("amount"), F.max("avg_credit_spend").alias("avg_credit_spend"))
+        .withColumns(
             {
-                "WINDOW_START": F.col("window_start"),
-                "TOTAL_CREDIT_SPEND": F.col("total_credit_spend"),
-                "AVG_CREDIT_SPEND": F.col("alert_threshold"),
+                "event_time": F.col("window_ts"),
+                "timestamp": F.timestamp_seconds(F.lit(0)),
+                "partition": F.lit(-1),
+                "offset": F.lit(-1).cast("long"),
             }
         )
-        records = changes.select(
-            "partition",
-            "offset",
-            json_object({"userid": F.col("userid")}).alias("key"),
-            F.when(F.col("kind") == "upsert", value).alias("value"),
-            "window_start",
-            F.col("record_ts").alias("timestamp"),
-        )
-        write_batch(records, os.path.join(out, "changelog"), batch_id)
-        ident = F.concat_ws("|", "window_start", F.col("userid").cast("string"), F.col("partition").cast("string"),
-                            F.col("offset").cast("string"))
-        docs = changes.where(F.col("kind") == "upsert").select(
-            F.sha2(ident, 256).alias("_id"), "window_start", "userid",
-            "total_credit_spend", F.col("alert_threshold").alias("avg_credit_spend"),
-        )
-        write_batch(docs, os.path.join(out, "documents"), batch_id)
-    finally:
-        batch.unpersist()
+        .drop("window_ts")
+    )
+    changes = A.alert_changelog(enriched.unionByName(carried, allowMissingColumns=True), keys)
+    return changes.where(F.col("partition") >= 0)
+
+
+def write_monitor_batch(records: DataFrame, batch_id: int, out: str, live: bool) -> None:
+    """Write one batch's enriched rows, and each rule's changelog records and alert documents."""
+    enriched = enrich_batch(records, batch_id, out, live)
+    for prefix, keys in RULES.items():
+        changes = continue_alerts(enriched, batch_id, out, prefix, keys)
+        path = write_batch(changes, os.path.join(out, f"{prefix}alerts"), batch_id)
+        changes = enriched.sparkSession.read.parquet(path)
+        write_batch(A.changelog_records(changes, keys), os.path.join(out, f"{prefix}changelog"), batch_id)
+        write_batch(A.alert_documents(changes, keys), os.path.join(out, f"{prefix}documents"), batch_id)
 
 
 def start_monitor_stream(
@@ -331,36 +111,30 @@ def start_monitor_stream(
     out: str,
     checkpoint: str,
     live: bool = False,
-    grace: str = GRACE,
     options: dict[str, str] | None = None,
     fmt: str = "parquet",
 ) -> None:
     """Run the continuous monitor over a record-log source until its available input is consumed."""
-    records = read_log_stream(spark, source, fmt, options)
-    updates = monitor_updates(records, live=live, grace=grace)
     run_available(
-        updates.writeStream.outputMode("append")
-        .foreachBatch(lambda df, batch_id: write_monitor_batch(df, batch_id, out))
+        read_log_stream(spark, source, fmt, options)
+        .writeStream.foreachBatch(lambda batch, batch_id: write_monitor_batch(batch, batch_id, out, live))
         .option("checkpointLocation", checkpoint)
     )
 
 
-def read_stream_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """The live alerts after the stream: changelog compacted per window and account, withdrawals dropped."""
-    rows = spark.read.option("basePath", os.path.join(out, "changelog")).parquet(os.path.join(out, "changelog"))
-    order = F.struct("batch_id", "timestamp", "partition", "offset")
-    latest = rows.groupBy("window_start", "key").agg(F.max_by("value", order).alias("value"))
-    live = latest.where(F.col("value").isNotNull())
-    v = F.from_json("value", "WINDOW_START string, TOTAL_CREDIT_SPEND double, AVG_CREDIT_SPEND double")
-    return live.select(
-        F.col("window_start"),
-        F.from_json("key", "userid int")["userid"].alias("userid"),
-        v["TOTAL_CREDIT_SPEND"].alias("total_credit_spend"),
-        v["AVG_CREDIT_SPEND"].alias("avg_credit_spend"),
-    )
-
-
 def read_stream_output(spark: SparkSession, out: str, name: str) -> DataFrame:
     """All rows a stream wrote under ``out/name`` (one folder per batch id)."""
     path = os.path.join(out, name)
     return spark.read.option("basePath", path).parquet(path).drop("batch_id")
+
+
+def read_stream_alerts(spark: SparkSession, out: str, prefix: str = "") -> DataFrame:
+    """The live alerts of a rule: its latest change per window and group, withdrawals dropped."""
+    path = os.path.join(out, f"{prefix}alerts")
+    keys = RULES[prefix]
+    values = F.struct("kind", "total_credit_spend", "avg_credit_spend")
+    order = F.struct("batch_id", "timestamp", "partition", "offset")
+    latest = spark.read.option("basePath", path).parquet(path).groupBy("window_start", *keys).agg(F.max_by(values, order).alias("last"))
+    return latest.where(F.col("last.kind") == "upsert").select(
+        "window_start", *keys, "last.total_credit_spend", "last.avg_credit_spend"
+    )
