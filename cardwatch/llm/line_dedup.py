@@ -30,11 +30,12 @@ from cardwatch.session import materialize
 def _windows(lines: DataFrame, min_words: int) -> DataFrame:
     """Each line's two windows of at least ``min_words`` words: one starts at the line, one ends at it.
 
-    Columns: the document's order, ``row_id``, first and last line (``first_line``, ``last_line``
-    count lines with words), ``fingerprint``, and ``content``, a hash of all lines in the window.
+    Columns: the document's order (``unnamed``, ``id``, ``row_id``), the numbers of the
+    ``first`` and ``last`` line, ``fingerprint`` (the smallest hash and its line), and
+    ``content``, a hash of all lines in the window and of the direction it was taken in.
     """
     text = Window.partitionBy("row_id")
-    lines = lines.withColumn("upto", F.sum("words").over(text.orderBy("line")))
+    lines = lines.withColumn("upto", F.sum("words").over(text.orderBy("number")))
     lines = lines.withColumns({"before": F.col("upto") - F.col("words"), "total": F.sum("words").over(text)})
     found = []
     for frame, complete in (
@@ -45,20 +46,18 @@ def _windows(lines: DataFrame, min_words: int) -> DataFrame:
             lines.select(
                 "unnamed", "id", "row_id",
                 complete.alias("complete"),
-                F.lit(len(found)).alias("direction"),
-                F.min("line").over(frame).alias("first_line"),
-                F.max("line").over(frame).alias("last_line"),
-                F.min(F.struct("hash", "line")).over(frame).alias("fingerprint"),
-                F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
+                F.min("number").over(frame).alias("first"),
+                F.max("number").over(frame).alias("last"),
+                F.min(F.struct("hash", "number")).over(frame).alias("fingerprint"),
+                F.xxhash64(F.lit(len(found)), F.collect_list("hash").over(frame)).alias("content"),
             ).where("complete")
         )
     return found[0].unionByName(found[1]).drop("complete")
 
 
-def _repeated_lines(windows: DataFrame) -> DataFrame:
-    """Lines (``row_id``, ``line``) inside windows whose content occurred earlier."""
-    place = F.struct("unnamed", "id", "row_id", "first_line")
-    position = F.struct("row_id", "fingerprint.line")
+def _later_windows(windows: DataFrame) -> DataFrame:
+    """Windows (``row_id``, ``first``, ``last``) whose content occurred earlier."""
+    position = F.struct("row_id", "fingerprint.number")
     shared = materialize(
         windows.groupBy("fingerprint.hash")
         .agg(F.min(position).alias("earliest"), F.max(position).alias("latest"))
@@ -66,16 +65,31 @@ def _repeated_lines(windows: DataFrame) -> DataFrame:
         .select("hash"),
         "shared-fingerprints",
     )
-    matched = materialize(windows.withColumn("hash", F.col("fingerprint.hash")).join(shared, "hash").drop("hash", "fingerprint"), "matched-windows")
+    matched = windows.withColumn("hash", F.col("fingerprint.hash")).join(shared, "hash").drop("hash", "fingerprint")
+    matched = materialize(matched, "matched-windows")
+    place = F.struct("unnamed", "id", "row_id", "first")
     firsts = materialize(
-        matched.groupBy("direction", "content")
-        .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+        matched.groupBy("content")
+        .agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
         .drop("n"),
         "first-windows",
     )
-    later = matched.join(firsts, ["direction", "content"]).where(place != F.col("first"))
-    return later.select("row_id", F.explode(F.sequence("first_line", "last_line")).alias("line")).distinct()
+    return matched.join(firsts, "content").where(place != F.col("earliest")).select("row_id", "first", "last")
+
+
+def _merge(ranges: DataFrame) -> DataFrame:
+    """Join overlapping and adjacent ranges of lines into runs: ``row_id`` and the array ``removed``."""
+    earlier = Window.partitionBy("row_id").orderBy("first", "last")
+    reached = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int")
+    runs = ranges.withColumn("starts", starts).withColumn("run", F.sum("starts").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+    return (
+        runs.groupBy("row_id", "run")
+        .agg(F.struct(F.min("first").alias("first"), F.max("last").alias("last")).alias("lines"))
+        .groupBy("row_id")
+        .agg(F.sort_array(F.collect_list("lines")).alias("removed"))
+    )
 
 
 def remove_repeated_lines(
@@ -97,19 +111,8 @@ def remove_repeated_lines(
             F.size(words(F.col("content"))).cast("long").alias("words"), F.xxhash64("content").alias("hash"),
         )
         .where(F.col("words") > 0)
-        .withColumn("line", F.row_number().over(Window.partitionBy("row_id").orderBy("number")))
-    )
-    lines = materialize(lines, "lines")
-    repeated = _repeated_lines(_windows(lines, min_words)).join(lines.select("row_id", "line", "number"), ["row_id", "line"])
-    # neighbouring lines form one run: their number less their place in the list is the same
-    run = F.col("line") - F.row_number().over(Window.partitionBy("row_id").orderBy("line"))
-    runs = (
-        repeated.withColumn("run", run)
-        .groupBy("row_id", "run")
-        .agg(F.struct(F.min("number").alias("first"), F.max("number").alias("last")).alias("lines"))
-        .groupBy("row_id")
-        .agg(F.sort_array(F.collect_list("lines")).alias("removed"))
     )
+    runs = _merge(_later_windows(materialize(_windows(lines, min_words), "line-windows")))
     result = numbered.join(materialize(runs, "removed-runs"), "row_id", "left")
     # what stays lies between one deleted run and the next
     edge = F.array(F.struct(F.lit(-1).alias("first"), F.lit(-1).alias("last")))
