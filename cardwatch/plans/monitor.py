@@ -39,7 +39,7 @@ from cardwatch.operators.decode import (
 )
 from cardwatch.operators.enrich import enrich_asof, enrich_current, enriched_view, matched
 from cardwatch.schemas import ALERT_KEYS, CUSTOMER_ATTRIBUTES, CUSTOMER_TABLE
-from cardwatch.session import materialize, use_utc
+from cardwatch.session import materialize, scratch_path, use_utc
 from cardwatch.sinks import write_table
 from cardwatch.sources import read_log, table_path
 
@@ -204,6 +204,23 @@ def unmatched_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def enriched_transactions_rejects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every transaction record that enrichment cannot use, with its reason, in one written reject log.
+
+    ``decoded`` tells records without a customer in force from those that fail decoding.
+    """
+    records = materialize(classify_transactions(tx_records(spark, source_dir)), "classified-transactions")
+    columns = ["topic", "partition", "offset", "decoded", "reason", "payload"]
+    broken = records.where(F.col("reason").isNotNull()).withColumn("decoded", F.lit(False))
+    joined = enrich_asof(records.where(F.col("reason").isNull()), customer_versions(changes(spark, source_dir)))
+    unknown = joined.where(F.col("version_from").isNull()).withColumns(
+        {"decoded": F.lit(True), "reason": F.lit("no customer")}
+    )
+    path = os.path.join(output_dir or scratch_path(spark, "rejects"), "unusable_transactions")
+    write_table(broken.select(*columns).unionByName(unknown.select(*columns)), path)
+    return spark.read.parquet(path)
+
+
 def deleted_customer_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched transactions whose customer's latest change at that time was a delete.
 
@@ -282,6 +299,21 @@ def account_overspend_alerts(spark: SparkSession, source_dir: str, output_dir: s
     return A.threshold_alerts(A.windowed_spend(enriched_full(spark, source_dir), A.ACCOUNT_KEYS))
 
 
+def alert_rule_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Windows and accounts for which only one of the two alert rules fires."""
+    enriched = materialize(enriched_full(spark, source_dir), "enriched-transactions")
+    accounts = A.windowed_spend(enriched, A.ACCOUNT_KEYS)
+    cards = A.threshold_alerts(A.windowed_spend(enriched, ALERT_KEYS))
+    fired = cards.groupBy("window_start", "userid").agg(F.count(F.lit(1)).alias("card_alerts"))
+    account_alert = F.coalesce(F.col("total_credit_spend") > F.col("avg_credit_spend"), F.lit(False))
+    both = accounts.join(fired, ["window_start", "userid"], "left").withColumns(
+        {"account_alert": account_alert, "card_alerts": F.coalesce("card_alerts", F.lit(0))}
+    )
+    return both.where(F.col("account_alert") != (F.col("card_alerts") > 0)).select(
+        "window_start", "userid", "account_alert", "card_alerts", "total_credit_spend", "avg_credit_spend"
+    )
+
+
 def stolen_card_alerts_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """The written rule evaluated against the current customer table."""
     tx = transactions(spark, source_dir)
