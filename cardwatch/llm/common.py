@@ -12,8 +12,3 @@ SPACE = r"[\x20\x09-\x0D]"
 def words(text: Column) -> Column:
     """The words of a text, in order; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE + "+"), "")
-
-
-def whole_row() -> Column:
-    """All columns of a row in one struct, safe from clashes with added columns."""
-    return F.struct("*").alias("row")
