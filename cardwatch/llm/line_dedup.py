@@ -20,39 +20,69 @@ empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.common import words
 from cardwatch.session import materialize
 
 
-def _windows(lines: DataFrame, min_words: int) -> DataFrame:
-    """Each line's two windows of at least ``min_words`` words: one starts at the line, one ends at it.
+def _gather(steps: Column, min_words: int, seed: int) -> Column:
+    """Take the lines at ``steps``, in that order, until they hold ``min_words`` words.
 
-    Columns: the document's order (``unnamed``, ``id``, ``row_id``), the numbers of the
-    ``first`` and ``last`` line, ``fingerprint`` (the smallest hash and its line), and
-    ``content``, a hash of all lines in the window and of the direction it was taken in.
+    Gives their ``words``, the line ``end`` that came last, the ``fingerprint`` (the
+    smallest hash and its line) and ``content``, a hash of ``seed`` and all lines taken.
     """
-    text = Window.partitionBy("row_id")
-    lines = lines.withColumn("upto", F.sum("words").over(text.orderBy("number")))
-    lines = lines.withColumns({"before": F.col("upto") - F.col("words"), "total": F.sum("words").over(text)})
-    found = []
-    for frame, complete in (
-        (text.orderBy("before").rangeBetween(0, min_words - 1), F.col("total") - F.col("before") >= min_words),
-        (text.orderBy("upto").rangeBetween(1 - min_words, 0), F.col("upto") >= min_words),
-    ):
-        found.append(
-            lines.select(
-                "unnamed", "id", "row_id",
-                complete.alias("complete"),
-                F.min("number").over(frame).alias("first"),
-                F.max("number").over(frame).alias("last"),
-                F.min(F.struct("hash", "number")).over(frame).alias("fingerprint"),
-                F.xxhash64(F.lit(len(found)), F.collect_list("hash").over(frame)).alias("content"),
-            ).where("complete")
+    nothing = F.struct(
+        F.lit(0).cast("long").alias("words"),
+        F.lit(0).alias("end"),
+        F.lit(None).cast("struct<hash: bigint, number: int>").alias("fingerprint"),
+        F.lit(seed).cast("long").alias("content"),
+    )
+
+    def take(taken: Column, step: Column) -> Column:
+        line = F.get("lines", step)
+        more = F.struct(
+            (taken.words + line.words).alias("words"),
+            line.number.alias("end"),
+            F.least(taken.fingerprint, F.struct(line.hash.alias("hash"), line.number.alias("number"))).alias("fingerprint"),
+            F.xxhash64(taken.content, line.hash).alias("content"),
         )
-    return found[0].unionByName(found[1]).drop("complete")
+        return F.when(taken.words >= min_words, taken).otherwise(more)
+
+    return F.aggregate(steps, nothing, take)
+
+
+def _windows(documents: DataFrame, min_words: int) -> DataFrame:
+    """Each line's windows of at least ``min_words`` words: one starts at the line, one ends at it.
+
+    ``lines`` holds a document's lines with words, so a window has ``min_words`` lines at
+    most and needs no shuffle.  A window that ends at a line is left out where the
+    one that starts at its first line has the same lines; that depends on those
+    lines alone, so it is left out of every copy.
+
+    Columns: the document's order (``unnamed``, ``id``, ``row_id``), the numbers of the
+    ``first`` and ``last`` line, ``fingerprint`` and ``content``.
+    """
+    reach, last = min_words - 1, F.size("lines") - 1
+    forwards = F.transform("lines", lambda line, k: F.struct(
+        line.number.alias("start"),
+        F.lit(0).cast("long").alias("spare"),
+        _gather(F.sequence(k, F.least(k + reach, last)), min_words, seed=0).alias("taken"),
+    ))
+    backwards = F.transform("lines", lambda line, k: F.struct(
+        line.number.alias("start"),
+        line.words.alias("spare"),
+        _gather(F.sequence(k, F.greatest(k - reach, F.lit(0)), F.lit(-1)), min_words, seed=1).alias("taken"),
+    ))
+    # a window that ends at a line must hold enough words without that line too, or it is the other kind again
+    complete = F.filter(F.concat(forwards, backwards), lambda w: w.taken.words - w.spare >= min_words)
+    return documents.select("unnamed", "id", "row_id", F.inline(complete)).select(
+        "unnamed", "id", "row_id",
+        F.least("start", "taken.end").alias("first"),
+        F.greatest("start", "taken.end").alias("last"),
+        "taken.fingerprint", "taken.content",
+    )
 
 
 def _later_windows(windows: DataFrame) -> DataFrame:
@@ -103,16 +133,20 @@ def remove_repeated_lines(
     numbered = materialize(
         docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")), "numbered-documents"
     )
-    split = F.posexplode(F.split(F.col(f"row.`{text}`"), "\n")).alias("number", "content")
-    lines = (
-        numbered.select("row_id", F.col(f"row.`{doc_id}`").alias("id"), split)
-        .select(
-            "row_id", F.col("id").isNull().alias("unnamed"), "id", "number",
-            F.size(words(F.col("content"))).cast("long").alias("words"), F.xxhash64("content").alias("hash"),
-        )
-        .where(F.col("words") > 0)
+    lines = F.transform(
+        F.split(F.col(f"row.`{text}`"), "\n"),
+        lambda line, number: F.struct(
+            number.alias("number"), F.size(words(line)).cast("long").alias("words"), F.xxhash64(line).alias("hash")
+        ),
+    )
+    ident = F.col(f"row.`{doc_id}`")
+    documents = materialize(
+        numbered.select(
+            "row_id", ident.isNull().alias("unnamed"), ident.alias("id"), F.filter(lines, lambda x: x.words > 0).alias("lines")
+        ),
+        "document-lines",
     )
-    runs = _merge(_later_windows(materialize(_windows(lines, min_words), "line-windows")))
+    runs = _merge(_later_windows(materialize(_windows(documents, min_words), "line-windows")))
     result = numbered.join(materialize(runs, "removed-runs"), "row_id", "left")
     # what stays lies between one deleted run and the next
     edge = F.array(F.struct(F.lit(-1).alias("first"), F.lit(-1).alias("last")))
