@@ -14,6 +14,7 @@ from cardwatch.operators.components import card_clusters
 from cardwatch.plans.monitor import change_records, enriched_full, transactions, tx_records
 from cardwatch.schemas import TRANSACTION_FIELDS
 from cardwatch.session import checkpoint_root, materialize
+from cardwatch.sinks import publish
 from cardwatch.sources import read_table
 from cardwatch.sources.landing import land_payloads
 
@@ -82,6 +83,6 @@ def transaction_json_encode(spark: SparkSession, source_dir: str) -> DataFrame:
     return tx.select("partition", "offset", value.alias("value"))
 
 
-def payload_landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Queued payment messages as transaction-log records, unchanged."""
-    return land_payloads(read_table(spark, source_dir, "queue_messages"))
+def payload_landing(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write queued payment messages, unchanged, as records of the transaction log."""
+    return publish(land_payloads(read_table(spark, source_dir, "queue_messages")), output_dir, "landed_payments")

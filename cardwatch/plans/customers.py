@@ -1,20 +1,18 @@
 """Jobs on the customer side: the load file, its mutations and the change log's tables.
 
-Each job takes ``(spark, source_dir)``; those that persist a table also
-take an ``output_dir``.
+Each job takes ``(spark, source_dir)``; those that write a table also take an
+``output_dir``, by default a new folder below the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators.changes import compact_log, live_keys, route_tables, upsert_table
 from cardwatch.plans.monitor import change_records
-from cardwatch.session import use_utc
-from cardwatch.sinks import write_table
+from cardwatch.session import scratch_path, use_utc
+from cardwatch.sinks import publish
 from cardwatch.sources import read_table
 from cardwatch.sources import holders as H
 
@@ -32,20 +30,18 @@ def _edits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def holder_table_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate the load file and load the typed customer table.
+    """Validate the load file and write the typed customer table, replacing an earlier load.
 
-    With ``output_dir`` the table is written to ``<output_dir>/holders``
-    (replacing an earlier load) and refused rows, each with its rule, to
-    ``<output_dir>/rejects/holders``.
+    Refused rows, each with its rule, are written to ``rejects/holders`` beside it.
     """
+    output_dir = output_dir or scratch_path(spark, "holder-load")
     validated = H.validate_holders(_load_file(spark, source_dir))
-    loaded = validated.where(F.col("rule").isNull()).drop("rule").distinct()
-    if output_dir:
-        write_table(validated.where(F.col("rule").isNotNull()), os.path.join(output_dir, "rejects", "holders"))
-        path = os.path.join(output_dir, "holders")
-        write_table(loaded, path)
-        return spark.read.parquet(path)
-    return loaded
+    publish(validated.where(F.col("rule").isNotNull()), output_dir, "rejects/holders")
+    return publish(_valid_holders(validated), output_dir, "holders")
+
+
+def _valid_holders(validated: DataFrame) -> DataFrame:
+    return validated.where(F.col("rule").isNull()).drop("rule").distinct()
 
 
 def holder_load_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,7 +51,7 @@ def holder_load_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def holder_snapshot_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every loaded customer as a snapshot change event."""
-    return H.snapshot_events(holder_table_load(spark, source_dir))
+    return H.snapshot_events(_valid_holders(H.validate_holders(_load_file(spark, source_dir))))
 
 
 def most_frequent_edit_name(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,21 +67,13 @@ def holder_name_lookup(spark: SparkSession, source_dir: str, name: str | None =
 
 
 def threshold_bulk_update(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply every threshold edit to the load-file rows whose first name matches.
-
-    With ``output_dir`` the result is written as a new table version under
-    ``<output_dir>/holders_updated``.
-    """
+    """Apply every threshold edit to the load-file rows whose first name matches; write the new table version."""
     updated = H.apply_threshold_edits(_load_file(spark, source_dir).select(*H.HOLDER_COLUMNS), _edits(spark, source_dir))
-    if output_dir:
-        path = os.path.join(output_dir, "holders_updated")
-        write_table(updated, path)
-        return spark.read.parquet(path)
-    return updated
+    return publish(updated, output_dir, "holders_updated")
 
 
 def _loaded_versions(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    old = holder_table_load(spark, source_dir)
+    old = _valid_holders(H.validate_holders(_load_file(spark, source_dir)))
     new = H.apply_threshold_edits(old, _edits(spark, source_dir))
     return old, new
 
@@ -118,17 +106,8 @@ def live_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def change_log_compaction(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The change log compacted to each key's latest record, tombstoned keys dropped.
-
-    With ``output_dir`` the compacted log is written to
-    ``<output_dir>/holder_changes_compacted``.
-    """
-    compacted = compact_log(change_records(spark, source_dir))
-    if output_dir:
-        path = os.path.join(output_dir, "holder_changes_compacted")
-        write_table(compacted, path)
-        return spark.read.parquet(path)
-    return compacted
+    """Write the change log compacted to each key's latest record, tombstoned keys dropped."""
+    return publish(compact_log(change_records(spark, source_dir)), output_dir, "holder_changes_compacted")
 
 
 def cdc_table_routing(

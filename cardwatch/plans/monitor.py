@@ -2,10 +2,11 @@
 
 Every job takes ``(spark, source_dir)``: ``source_dir`` holds the record
 logs ``tx_records`` and ``holder_changes`` (and the customer load file and
-edit commands) as Parquet.  Jobs return lazy DataFrames; those that the
-monitor persists also accept an ``output_dir`` and then write their tables
-(replacing earlier runs) and reject logs before returning the written
-result.
+edit commands) as Parquet.  Reject logs, alert records and documents are always
+written, to ``output_dir`` or by default to a new folder below the shared
+checkpoint folder, and returned as written.  The core relations are returned
+as lazy DataFrames and written only where an ``output_dir`` is given.  A
+repeated run replaces its tables.
 
 The flow mirrors the streaming application:
 
@@ -40,7 +41,7 @@ from cardwatch.operators.decode import (
 from cardwatch.operators.enrich import enrich_asof, enrich_current, enriched_view, matched
 from cardwatch.schemas import ALERT_KEYS, CUSTOMER_ATTRIBUTES, CUSTOMER_TABLE
 from cardwatch.session import materialize, scratch_path, use_utc
-from cardwatch.sinks import write_table
+from cardwatch.sinks import publish, write_table
 from cardwatch.sources import read_log, table_path
 
 TX_LOG = "tx_records"
@@ -99,13 +100,14 @@ def transaction_decode(spark: SparkSession, source_dir: str) -> DataFrame:
     return transactions(spark, source_dir).select(*TRANSACTION_COLUMNS)
 
 
-def transaction_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Transaction records that fail decoding, with the first failed check."""
-    return (
+def transaction_rejects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the reject log of transaction records that fail decoding, with the first failed check."""
+    rejects = (
         classify_transactions(tx_records(spark, source_dir))
         .where(F.col("reason").isNotNull())
         .select("topic", "partition", "offset", "reason", "payload")
     )
+    return publish(rejects, output_dir, "rejects/transactions")
 
 
 def change_log_decode(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,9 +115,9 @@ def change_log_decode(spark: SparkSession, source_dir: str) -> DataFrame:
     return decode_changes(change_records(spark, source_dir)).select(*CHANGE_COLUMNS)
 
 
-def change_log_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer change records that fail decoding (tombstones are not rejects)."""
-    return change_rejects(change_records(spark, source_dir))
+def change_log_rejects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the reject log of customer change records that fail decoding (tombstones are not rejects)."""
+    return publish(change_rejects(change_records(spark, source_dir)), output_dir, "rejects/changes")
 
 
 # ---------------------------------------------------------------- customer table
@@ -322,16 +324,8 @@ def stolen_card_alerts_current(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def alert_null_key_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Enriched rows the written rule cannot group (null card or email).
-
-    With ``output_dir`` they are written to ``<output_dir>/rejects/alert_keys``, replacing an earlier run.
-    """
-    rows = A.null_key_rows(enriched_full(spark, source_dir))
-    if output_dir:
-        path = os.path.join(output_dir, "rejects", "alert_keys")
-        write_table(rows, path)
-        return spark.read.parquet(path)
-    return rows
+    """Write the reject log of enriched rows the written rule cannot group (null card or email)."""
+    return publish(A.null_key_rows(enriched_full(spark, source_dir)), output_dir, "rejects/alert_keys")
 
 
 def overspend_alert_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -339,21 +333,21 @@ def overspend_alert_changelog(spark: SparkSession, source_dir: str) -> DataFrame
     return account_changelog(spark, source_dir).drop("timestamp")
 
 
-def alert_changelog_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Alert changes as JSON key/value records."""
-    return A.changelog_records(account_changelog(spark, source_dir)).select(
-        "partition", "offset", "key", "value"
-    )
+def alert_changelog_records(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write alert changes as a log of JSON key/value records."""
+    records = A.changelog_records(account_changelog(spark, source_dir)).select("partition", "offset", "key", "value")
+    return publish(records, output_dir, "alert_changelog")
 
 
-def alert_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Alert upserts as documents with retry-safe ids."""
-    return A.alert_documents(account_changelog(spark, source_dir))
+def alert_documents(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write alert upserts as JSON documents with retry-safe ids; a repeated run replaces them."""
+    return publish(A.alert_documents(account_changelog(spark, source_dir)), output_dir, "alert_documents", "json")
 
 
-def alert_documents_value_only(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Alert upserts in the original stored shape: value columns under fresh ids."""
-    return A.value_only_documents(account_changelog(spark, source_dir))
+def alert_documents_value_only(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write alert upserts as JSON documents that hold the value columns alone, under fresh ids."""
+    documents = A.value_only_documents(account_changelog(spark, source_dir))
+    return publish(documents, output_dir, "alert_values", "json")
 
 
 def alert_share_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,9 +376,8 @@ def customer_average_window_spend(spark: SparkSession, source_dir: str) -> DataF
 
 def write_rejects(spark: SparkSession, source_dir: str, output_dir: str) -> None:
     """Write both logs' rejected records to the queryable reject log, replacing an earlier run's."""
-    rejects = os.path.join(output_dir, "rejects")
-    write_table(transaction_rejects(spark, source_dir), os.path.join(rejects, "transactions"))
-    write_table(change_log_rejects(spark, source_dir), os.path.join(rejects, "changes"))
+    transaction_rejects(spark, source_dir, output_dir)
+    change_log_rejects(spark, source_dir, output_dir)
 
 
 RELATIONS = {

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.session import scratch_path
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path``, replacing whatever an earlier run left there."""
@@ -21,6 +23,16 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     writer.save(path)
 
 
+def publish(df: DataFrame, output_dir: str | None, name: str, fmt: str = "parquet") -> DataFrame:
+    """Write a job's result to ``<output_dir>/<name>`` and return it as written.
+
+    Without ``output_dir`` it goes to a new folder below the shared checkpoint folder.
+    """
+    path = os.path.join(output_dir or scratch_path(df.sparkSession, "published"), name)
+    write_table(df, path, fmt)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+
+
 def replace_partitions(df: DataFrame, path: str, column: str, values: list[str], fmt: str = "parquet") -> None:
     """Replace the partitions of ``column`` named in ``values``; others stay untouched.
 
@@ -37,17 +49,3 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     path = os.path.join(root, f"batch_id={batch_id}")
     df.write.mode("overwrite").format(fmt).save(path)
     return path
-
-
-def write_documents(df: DataFrame, path: str, fmt: str = "json", options: dict[str, str] | None = None) -> None:
-    """Append documents to a collection.
-
-    ``fmt="json"`` appends JSON files to a folder; ``fmt="mongodb"`` (with
-    the MongoDB Spark connector installed) writes to the collection named in
-    ``options``, where the document ``_id`` makes rewrites idempotent.
-    """
-    writer = df.write.mode("append").format(fmt).options(**(options or {}))
-    if fmt == "mongodb":
-        writer.save()
-    else:
-        writer.save(path)
