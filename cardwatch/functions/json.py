@@ -11,13 +11,16 @@ then checks every declared field's JSON type exactly:
   where a scalar is declared) makes the record malformed, as does text that
   is not JSON or not a JSON object.
 
-Undeclared fields are ignored.  Spark's ``from_json`` is more forgiving (it
+Undeclared fields are ignored.  :func:`lenient_fields` relaxes two of these rules for
+records that the strict reading refused.  Spark's ``from_json`` is more forgiving (it
 turns numbers into strings for string fields and may keep partial rows), so
 it cannot tell these cases apart; the variant's exact type can.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,8 +64,8 @@ def get_field(v: Column, path: str) -> Column:
 def kind_matches(fv: Column, kind: str) -> Column:
     """True when the field is null/absent or has the declared JSON kind."""
     t = json_kind(fv)
-    if kind == "int32":
-        ok = (t == "BIGINT") & F.try_variant_get(fv, "$", "int").isNotNull()
+    if kind in ("int32", "int64"):
+        ok = (t == "BIGINT") & F.try_variant_get(fv, "$", SPARK_TYPES[kind].simpleString()).isNotNull()
     elif kind == "text":
         ok = t == "STRING"
     elif kind == "number":
@@ -88,6 +91,38 @@ def declared_fields(v: Column, fields: dict[str, str], path: str = "$") -> tuple
     return ok, values
 
 
+#: Texts that a lenient reading takes for a number: a whole number, and any number as JSON writes it.
+NUMBER_TEXTS = {
+    "int32": r"\A-?[0-9]+\z",
+    "number": r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z",
+}
+
+
+def lenient_fields(v: Column, fields: dict[str, str]) -> tuple[Column, dict[str, Column]]:
+    """Like :func:`declared_fields`, for top-level names in any ASCII case and numbers sent as text."""
+    entries = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
+    ok = F.lit(True)
+    values: dict[str, Column] = {}
+    for name, kind in fields.items():
+        same_name = lambda e: F.translate(e.key, string.ascii_uppercase, string.ascii_lowercase) == name
+        fv = F.get(F.filter(entries, same_name), 0)["value"]
+        spark_type = SPARK_TYPES[kind].simpleString()
+        fits, value = kind_matches(fv, kind), F.try_variant_get(fv, "$", spark_type)
+        if kind in NUMBER_TEXTS:
+            text = F.when(json_kind(fv) == "STRING", F.try_variant_get(fv, "$", "string"))
+            number = F.when(text.rlike(NUMBER_TEXTS[kind]), text.try_cast(spark_type))
+            fits, value = fits | number.isNotNull(), F.when(text.isNull(), value).otherwise(number)
+        ok = ok & fits
+        values[name] = value
+    return ok, values
+
+
+def value_at(v: Column, path: str, kind: str) -> Column:
+    """The value at a path such as ``after->email``; null if a part is missing or the value is of another kind."""
+    fv = get_field(v, "$" + "".join(f"['{name}']" for name in path.split("->")))
+    return F.when(kind_matches(fv, kind), F.try_variant_get(fv, "$", SPARK_TYPES[kind].simpleString()))
+
+
 def nested_object_ok(v: Column, path: str) -> Column:
     """True when the value at ``path`` is null, absent or a JSON object."""
     fv = get_field(v, path)

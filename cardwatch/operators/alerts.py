@@ -158,6 +158,63 @@ def alert_documents(changelog: DataFrame, keys: list[str] | None = None) -> Data
     )
 
 
+def case_files(enriched: DataFrame, alerts: DataFrame) -> DataFrame:
+    """One case per account alert: the customer as last seen, and every transaction of the window.
+
+    Only the rows of alerting windows are gathered.  A case holds what one account
+    spent in one window, which is what a reader of the case has to look at.
+    """
+    order = ["transaction_timestamp", "partition", "offset"]
+    listed = [*order, "amount", "credit_card_number", "ip_address"]
+    shown = ["partition", "offset", "transaction_timestamp", *listed[3:]]
+    rows = with_window(enriched).withColumn("window_start", format_time(F.col("window_ts")))
+    cases = rows.join(alerts, ["window_start", "userid"], "left_semi").groupBy("window_start", "userid").agg(
+        F.max_by(F.struct("full_name", "email"), F.struct(*order)).alias("customer"),
+        F.sort_array(F.collect_list(F.struct(*listed))).alias("found"),
+    )
+    cards = F.array_distinct(F.filter("found.credit_card_number", lambda card: card.isNotNull()))
+    return cases.join(alerts, ["window_start", "userid"]).select(
+        "window_start",
+        "userid",
+        "customer.full_name",
+        "customer.email",
+        "total_credit_spend",
+        "avg_credit_spend",
+        F.size(cards).cast("long").alias("cards"),
+        F.transform("found", lambda t: F.struct(*[t[c].alias(c) for c in shown])).alias("transactions"),
+    )
+
+
+def totals_with_arrivals(enriched: DataFrame, arrived: str = "arrived") -> DataFrame:
+    """Account totals and thresholds per window, ``previous_*`` without the rows marked ``arrived``."""
+    parts = windowed_spend(enriched, [*ACCOUNT_KEYS, arrived])
+    before = lambda column: F.when(~F.col(arrived), F.col(column))
+    return parts.groupBy("window_start", *ACCOUNT_KEYS).agg(
+        F.sum("total_credit_spend").alias("total_credit_spend"),
+        F.max("avg_credit_spend").alias("avg_credit_spend"),
+        F.sum(before("total_credit_spend")).alias("previous_total"),
+        F.max(before("avg_credit_spend")).alias("previous_threshold"),
+    )
+
+
+def changed_alerts(totals: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Alerts that the arrived rows of :func:`totals_with_arrivals` raise, change or withdraw."""
+    now = F.coalesce(F.col("total_credit_spend") > F.col("avg_credit_spend"), F.lit(False))
+    before = F.coalesce(F.col("previous_total") > F.col("previous_threshold"), F.lit(False))
+    moved = (F.abs(F.col("total_credit_spend") - F.col("previous_total")) > tolerance) | (
+        F.col("avg_credit_spend") != F.col("previous_threshold")
+    )
+    change = F.when(now & ~before, "raised").when(before & ~now, "withdrawn").when(now & before & moved, "changed")
+    return totals.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "window_start",
+        *ACCOUNT_KEYS,
+        "change",
+        F.when(now, F.col("total_credit_spend")).alias("total_credit_spend"),
+        F.when(now, F.col("avg_credit_spend")).alias("avg_credit_spend"),
+        F.when(before, F.col("previous_total")).alias("previous_total"),
+    )
+
+
 def value_only_documents(changelog: DataFrame) -> DataFrame:
     """Alert upserts in the original stored shape: the value columns under a fresh id."""
     return changelog.where(F.col("kind") == "upsert").select(

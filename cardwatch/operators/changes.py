@@ -116,6 +116,7 @@ def upsert_table(
     topic: str = CUSTOMER_TOPIC,
     row_fields: dict[str, str] | None = None,
     check_op: bool = True,
+    picked: dict[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Read the change log as an upsert table keyed by the record key's id.
 
@@ -123,9 +124,10 @@ def upsert_table(
     remaining record with the highest offset wins; a tombstone or an event
     with null ``after`` removes the key, otherwise the row is that event's
     row image as decoded (nulls included, no carry-over).  ``customer_id``
-    is the key id as a double, the declared key type.
+    is the key id as a double, the declared key type.  ``picked`` adds a struct of
+    values chosen by path from the same record.
     """
-    classified = classify_changes(records, topic, row_fields, check_op).where(F.col("reason").isNull())
+    classified = classify_changes(records, topic, row_fields, check_op, picked).where(F.col("reason").isNull())
     image = [c for c in classified.columns if c not in {
         "topic", "partition", "offset", "change_ts", "key_id", "is_tombstone", "payload", "op", "has_after", "reason", "id",
     }]

@@ -13,7 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.json import declared_fields, get_field, is_object, nested_object_ok, parse_json
+from cardwatch.functions.json import (
+    declared_fields,
+    get_field,
+    is_object,
+    lenient_fields,
+    nested_object_ok,
+    parse_json,
+    value_at,
+)
 from cardwatch.functions.time import parse_event_time
 from cardwatch.schemas import CUSTOMER_FIELDS, CUSTOMER_TOPIC, TRANSACTION_FIELDS
 
@@ -61,17 +69,18 @@ def with_parsed_value(records: DataFrame) -> DataFrame:
     return records.select("*", F.explode(F.array(parse_json(F.col("value")))).alias("_v"))
 
 
-def classify_transactions(records: DataFrame) -> DataFrame:
+def classify_transactions(records: DataFrame, lenient: bool = False) -> DataFrame:
     """Decode transaction records; ``reason`` is null for accepted ones.
 
     Records with a null value are neither accepted nor rejected and are
     skipped.  The checks run in order: malformed JSON or a field of the
     wrong type, then a missing ``userid``, then a transaction time that is
     not exactly ``yyyy-MM-dd HH:mm:ss``.  ``timestamp`` (record time) is
-    kept for log-order computations.
+    kept for log-order computations.  A ``lenient`` reading also accepts field
+    names in any case and numbers sent as text.
     """
     v = F.col("_v")
-    ok, values = declared_fields(v, TRANSACTION_FIELDS)
+    ok, values = (lenient_fields if lenient else declared_fields)(v, TRANSACTION_FIELDS)
     parsed = with_parsed_value(records.where(F.col("value").isNotNull())).select(
         "topic",
         "partition",
@@ -104,6 +113,13 @@ def transaction_rejects(records: DataFrame) -> DataFrame:
     )
 
 
+def recover_transactions(records: DataFrame) -> DataFrame:
+    """Transactions that only the lenient reading accepts, from records that the strict one refuses."""
+    refused = classify_transactions(records).where(F.col("reason").isNotNull())
+    again = refused.select("topic", "partition", "offset", "timestamp", F.col("payload").alias("value"))
+    return classify_transactions(again, lenient=True).where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
+
+
 def key_id(key_col: str = "key", field: str = "id"):
     """The integer ``field`` of a JSON record key such as ``{"id": 7}``."""
     return F.try_variant_get(parse_json(F.col(key_col)), f"$.{field}", "int")
@@ -114,6 +130,7 @@ def classify_changes(
     topic: str = CUSTOMER_TOPIC,
     row_fields: dict[str, str] | None = None,
     check_op: bool = True,
+    picked: dict[str, tuple[str, str]] | None = None,
 ) -> DataFrame:
     """Decode customer change events of one topic, tombstones included.
 
@@ -121,7 +138,8 @@ def classify_changes(
     customer row by default; a narrower declaration checks and returns only
     its fields).  Output: record coordinates, ``change_ts`` (record time),
     ``key_id``, ``is_tombstone``, ``op``, ``has_after`` and the image fields,
-    plus ``reason`` - null for tombstones and accepted events.
+    plus ``reason`` - null for tombstones and accepted events.  ``picked`` names
+    further values as ``column: (path, kind)``; they come in the struct ``picked``.
     """
     fields = row_fields if row_fields is not None else CUSTOMER_FIELDS
     v = F.col("_v")
@@ -144,6 +162,7 @@ def classify_changes(
         (after.isNotNull() & ~F.coalesce(F.is_variant_null(after), F.lit(False))).alias("has_after"),
         *[c.alias(name) for name, c in values.items()],
         F.when(~tombstone & ~ok, F.lit(MALFORMED)).alias("reason"),
+        *([F.struct(*[value_at(v, *at).alias(name) for name, at in picked.items()]).alias("picked")] if picked else []),
     )
 
 

@@ -100,6 +100,30 @@ def customer_first_name_table(spark: SparkSession, source_dir: str) -> DataFrame
     return upsert_table(change_records(spark, source_dir), row_fields={"first_name": "text"}, check_op=False)
 
 
+#: Columns of the flat customer table: where each value stands in a change event, and its JSON kind.
+FLAT_COLUMNS = {
+    "first_name": ("after->first_name", "text"),
+    "avg_credit_spend": ("after->avg_credit_spend", "number"),
+    "previous_spend": ("before->avg_credit_spend", "number"),
+    "committed_ms": ("source->ts_ms", "int64"),
+}
+
+
+def customer_fields_by_path(
+    spark: SparkSession, source_dir: str, columns: dict[str, tuple[str, str]] | None = None
+) -> DataFrame:
+    """The upsert table with columns chosen by path from anywhere in the change event."""
+    table = upsert_table(change_records(spark, source_dir), picked=columns or FLAT_COLUMNS)
+    return table.select("customer_id", "picked.*")
+
+
+def customer_table_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers that the loaded table and the change log don't agree on, with the attributes that differ."""
+    loaded = _valid_holders(H.validate_holders(_load_file(spark, source_dir)))
+    logged = customer_upsert_table(spark, source_dir).withColumn("id", F.col("customer_id").cast("long"))
+    return H.table_drift(loaded, logged)
+
+
 def live_customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids whose latest change record is present and not a delete."""
     return live_keys(change_records(spark, source_dir))

@@ -37,12 +37,15 @@ from cardwatch.operators.decode import (
     classify_transactions,
     decode_changes,
     decode_transactions,
+    recover_transactions,
 )
+from cardwatch.operators.decode import transaction_rejects as decode_rejects
 from cardwatch.operators.enrich import enrich_asof, enrich_current, enriched_view, matched
 from cardwatch.schemas import ALERT_KEYS, CUSTOMER_ATTRIBUTES, CUSTOMER_TABLE
 from cardwatch.session import materialize, scratch_path, use_utc
 from cardwatch.sinks import publish, write_table
-from cardwatch.sources import read_log, table_path
+from cardwatch.sources import read_log, read_table, table_path
+from cardwatch.sources.landing import land_payloads
 
 TX_LOG = "tx_records"
 CHANGE_LOG = "holder_changes"
@@ -102,12 +105,12 @@ def transaction_decode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def transaction_rejects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the reject log of transaction records that fail decoding, with the first failed check."""
-    rejects = (
-        classify_transactions(tx_records(spark, source_dir))
-        .where(F.col("reason").isNotNull())
-        .select("topic", "partition", "offset", "reason", "payload")
-    )
-    return publish(rejects, output_dir, "rejects/transactions")
+    return publish(decode_rejects(tx_records(spark, source_dir)), output_dir, "rejects/transactions")
+
+
+def rejected_transaction_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected transactions that a lenient reading accepts: names in any case, numbers sent as text."""
+    return recover_transactions(tx_records(spark, source_dir))
 
 
 def change_log_decode(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,6 +353,38 @@ def alert_documents_value_only(spark: SparkSession, source_dir: str, output_dir:
     return publish(documents, output_dir, "alert_values", "json")
 
 
+def alert_case_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a case document for each account alert: the customer and every transaction behind it."""
+    enriched = materialize(enriched_full(spark, source_dir), "enriched-transactions")
+    alerts = materialize(A.threshold_alerts(A.windowed_spend(enriched, A.ACCOUNT_KEYS)), "account-alerts")
+    return publish(A.case_files(enriched, alerts), output_dir, "alert_cases", "json")
+
+
+def queue_backlog_alerts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the queue's waiting messages behind the transaction log and report the account alerts they change.
+
+    The landed records continue the offsets of partition 0 in a segment of their
+    own.  A repeated run writes the same segment again, so each delivery lands once.
+    Landed records that fail decoding go to ``rejects/landed_payments``, and the
+    alert table over the whole log to ``account_overspend_alerts``.
+    """
+    output_dir = output_dir or scratch_path(spark, "queue-backlog")
+    log = tx_records(spark, source_dir)
+    last = log.where(F.col("partition") == 0).agg(F.max("offset")).first()[0]
+    messages = read_table(spark, source_dir, "queue_messages")
+    landed = publish(land_payloads(messages, first_offset=0 if last is None else last + 1), output_dir, "landed_payments")
+    publish(decode_rejects(landed), output_dir, "rejects/landed_payments")
+    decoded = decode_transactions(log).withColumn("arrived", F.lit(False)).unionByName(
+        decode_transactions(landed).withColumn("arrived", F.lit(True))
+    )
+    versions = customer_versions(changes(spark, source_dir))
+    enriched = matched(enrich_asof(materialize(decoded, "decoded-transactions"), versions))
+    totals = materialize(A.totals_with_arrivals(enriched), "account-totals")
+    alerts = A.threshold_alerts(totals).drop("previous_total", "previous_threshold")
+    publish(alerts, output_dir, "account_overspend_alerts")
+    return publish(A.changed_alerts(totals), output_dir, "changed_alerts")
+
+
 def alert_share_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily share of enriched transactions in an alerting group of the written rule."""
     return A.alert_share_by_day(enriched_full(spark, source_dir))

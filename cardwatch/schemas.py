@@ -1,8 +1,8 @@
 """Declared schemas and fixed names of the monitor's logs and relations.
 
 Payload schemas are declared, never inferred: each field has a JSON kind
-(``int32`` - an integer literal within 32 bits, ``text`` - a JSON string,
-``number`` - any JSON number) and the Spark type it decodes to.
+(``int32`` and ``int64`` - an integer literal within so many bits, ``text`` - a JSON
+string, ``number`` - any JSON number) and the Spark type it decodes to.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ WINDOW = "2 hours"
 WINDOW_SECONDS = 2 * 3600
 GRACE = "24 hours"
 
-SPARK_TYPES = {"int32": T.IntegerType(), "text": T.StringType(), "number": T.DoubleType()}
+SPARK_TYPES = {"int32": T.IntegerType(), "int64": T.LongType(), "text": T.StringType(), "number": T.DoubleType()}
 
 # Transaction payload: field name -> JSON kind.
 TRANSACTION_FIELDS = {

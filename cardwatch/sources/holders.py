@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.json import json_object
-from cardwatch.schemas import HOLDER_LIMITS, HOLDER_TABLE
+from cardwatch.schemas import CUSTOMER_ATTRIBUTES, HOLDER_LIMITS, HOLDER_TABLE
 
 HOLDER_COLUMNS = HOLDER_TABLE.fieldNames()
 
@@ -139,3 +139,22 @@ def rebuild_from_events(snapshot: DataFrame, feed: DataFrame, key: str = "id") -
     latest = snap.unionByName(events).groupBy(key).agg(F.max_by("after", "seq").alias("after"))
     parsed = latest.where(F.col("after").isNotNull()).select(F.from_json("after", HOLDER_TABLE).alias("r"))
     return parsed.select("r.*")
+
+
+def table_drift(table: DataFrame, log: DataFrame) -> DataFrame:
+    """Compare two customer tables by ``id``: one row per id that one side lacks or whose attributes differ.
+
+    ``differing`` lists those attributes; it is null where a side lacks the id.
+    """
+    both = table.select("id", F.struct(*CUSTOMER_ATTRIBUTES).alias("t")).join(
+        log.select("id", F.struct(*CUSTOMER_ATTRIBUTES).alias("l")), "id", "full"
+    )
+    in_table, in_log = F.col("t").isNotNull(), F.col("l").isNotNull()
+    unequal = [F.when(~F.col(f"t.{c}").eqNullSafe(F.col(f"l.{c}")), c) for c in CUSTOMER_ATTRIBUTES]
+    compared = both.select(
+        "id",
+        in_table.alias("in_table"),
+        in_log.alias("in_log"),
+        F.when(in_table & in_log, F.concat_ws(",", *unequal)).alias("differing"),
+    )
+    return compared.where(F.col("differing").isNull() | (F.col("differing") != ""))

@@ -4,9 +4,8 @@ The queue bridge copies each delivery's body as bytes into the named log:
 no parsing, trimming or dropping, redeliveries included.  Offsets number
 the deliveries 0, 1, 2... in publication order (ties by delivery tag).  The
 numbering is a deterministic bucketed running count, so it is computed in
-parallel and reproduced exactly if a task is retried.  Streaming landings
-continue the numbering after the last landed offset and land each delivery
-once per micro-batch id.
+parallel and reproduced exactly if a task is retried.  ``first_offset`` lets
+a landing continue the numbering of an existing log.
 """
 
 from __future__ import annotations
