@@ -2,11 +2,10 @@
 
 Every job takes ``(spark, source_dir)``: ``source_dir`` holds the record
 logs ``tx_records`` and ``holder_changes`` (and the customer load file and
-edit commands) as Parquet.  Reject logs, alert records and documents are always
-written, to ``output_dir`` or by default to a new folder below the shared
-checkpoint folder, and returned as written.  The core relations are returned
-as lazy DataFrames and written only where an ``output_dir`` is given.  A
-repeated run replaces its tables.
+edit commands) as Parquet.  Jobs that take an ``output_dir`` write their tables and
+reject logs there, by default to a new folder below the shared checkpoint
+folder, and return their result as written.  A repeated run replaces its tables.
+The relations under "inputs" are lazy, for jobs to build on.
 
 The flow mirrors the streaming application:
 
@@ -75,6 +74,28 @@ def changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def split_transactions(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Decode the transaction log in one pass: rejects go to the reject log, the rest is returned as written."""
+    rejected = F.col("reason").isNotNull()
+    classified = classify_transactions(tx_records(spark, source_dir))
+    # only a reject's payload is read again
+    classified = materialize(classified.withColumn("payload", F.when(rejected, F.col("payload"))), "classified-transactions")
+    rejects = classified.where(rejected).select("topic", "partition", "offset", "reason", "payload")
+    publish(rejects, output_dir, "rejects/transactions")
+    return classified.where(~rejected).select(*TRANSACTION_COLUMNS, "timestamp")
+
+
+def split_and_enrich(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """The enriched transactions with every internal column; rejects of both logs are written on the way."""
+    change_log_rejects(spark, source_dir, output_dir)
+    tx = split_transactions(spark, source_dir, output_dir)
+    return matched(enrich_asof(tx, customer_versions(changes(spark, source_dir))))
+
+
+def customer_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fold_customers(changes(spark, source_dir))
+
+
 def enriched_all(spark: SparkSession, source_dir: str) -> DataFrame:
     """All decoded transactions, left-outer as-of joined to customer versions.
 
@@ -98,9 +119,10 @@ def account_changelog(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- decoding
 
 
-def transaction_decode(spark: SparkSession, source_dir: str) -> DataFrame:
+def transaction_decode(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed transactions with event time; bad records go to the reject log."""
-    return transactions(spark, source_dir).select(*TRANSACTION_COLUMNS)
+    decoded = split_transactions(spark, source_dir, output_dir or scratch_path(spark, "decode"))
+    return decoded.select(*TRANSACTION_COLUMNS)
 
 
 def transaction_rejects(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,17 +149,8 @@ def change_log_rejects(spark: SparkSession, source_dir: str, output_dir: str | N
 
 
 def customer_table_build(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Current customer table: latest non-null value per column and customer, deletes ignored.
-
-    With ``output_dir`` the table is written as JSON records to
-    ``<output_dir>/customers``, replacing an earlier run.
-    """
-    customers = fold_customers(changes(spark, source_dir))
-    if output_dir:
-        path = os.path.join(output_dir, "customers")
-        write_table(customers, path, fmt="json")
-        return spark.read.schema(CUSTOMER_TABLE).json(path)
-    return customers
+    """Write the current customer table as JSON records: latest non-null value per column, deletes ignored."""
+    return publish(customer_table(spark, source_dir), output_dir, "customers", "json")
 
 
 def holder_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -173,19 +186,9 @@ def customer_changelog_records(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def enriched_transactions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Transactions enriched with the customer record in force at their event time.
-
-    With ``output_dir`` the enriched rows are written as an append-only log
-    (``<output_dir>/enriched``, replaced on rerun) and rejects of both logs
-    are written to ``<output_dir>/rejects``.
-    """
-    enriched = enriched_view(enriched_full(spark, source_dir))
-    if output_dir:
-        write_rejects(spark, source_dir, output_dir)
-        path = os.path.join(output_dir, "enriched")
-        write_table(enriched, path)
-        return spark.read.parquet(path)
-    return enriched
+    """Write the transactions with the customer record in force at their event time, and the rejects of both logs."""
+    output_dir = output_dir or scratch_path(spark, "enrichment")
+    return publish(enriched_view(split_and_enrich(spark, source_dir, output_dir)), output_dir, "enriched")
 
 
 def enriched_transactions_current(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -283,25 +286,31 @@ def windowed_spend_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.windowed_spend(enriched_full(spark, source_dir), ALERT_KEYS)
 
 
+def card_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The written rule's alerts as a lazy relation."""
+    return A.threshold_alerts(A.windowed_spend(enriched_full(spark, source_dir), ALERT_KEYS))
+
+
+def account_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The account rule's alerts as a lazy relation."""
+    return A.threshold_alerts(A.windowed_spend(enriched_full(spark, source_dir), A.ACCOUNT_KEYS))
+
+
 def stolen_card_alerts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Possibly stolen cards: same-card, same-second spend in a window above the threshold in force.
 
-    With ``output_dir`` the whole batch monitor runs: rejects are written,
-    the customer, enriched and alert relations are written and registered
-    as views, and the alert table is returned as written.
+    Runs the whole batch monitor, which writes rejects, customers, enriched rows and
+    alerts and registers them as views.
     """
-    if output_dir:
-        run_monitor(spark, source_dir, output_dir)
-        return spark.read.parquet(os.path.join(output_dir, "stolen_card_alerts"))
-    return A.threshold_alerts(A.windowed_spend(enriched_full(spark, source_dir), ALERT_KEYS))
+    paths = run_monitor(spark, source_dir, output_dir or scratch_path(spark, "monitor"))
+    return spark.read.parquet(paths["stolen_card_alerts"])
 
 
 def account_overspend_alerts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Accounts whose two-hour spend exceeds the threshold in force (the rule as described)."""
-    if output_dir:
-        run_monitor(spark, source_dir, output_dir)
-        return spark.read.parquet(os.path.join(output_dir, "account_overspend_alerts"))
-    return A.threshold_alerts(A.windowed_spend(enriched_full(spark, source_dir), A.ACCOUNT_KEYS))
+    """Write the accounts whose two-hour spend exceeds the threshold in force (the rule as described)."""
+    output_dir = output_dir or scratch_path(spark, "account-alerts")
+    totals = A.windowed_spend(split_and_enrich(spark, source_dir, output_dir), A.ACCOUNT_KEYS)
+    return publish(A.threshold_alerts(totals), output_dir, "account_overspend_alerts")
 
 
 def alert_rule_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -409,12 +418,6 @@ def customer_average_window_spend(spark: SparkSession, source_dir: str) -> DataF
 # ---------------------------------------------------------------- whole monitor
 
 
-def write_rejects(spark: SparkSession, source_dir: str, output_dir: str) -> None:
-    """Write both logs' rejected records to the queryable reject log, replacing an earlier run's."""
-    transaction_rejects(spark, source_dir, output_dir)
-    change_log_rejects(spark, source_dir, output_dir)
-
-
 RELATIONS = {
     "customers": "customers",
     "enriched_transactions": "enriched",
@@ -426,22 +429,13 @@ RELATIONS = {
 def run_monitor(spark: SparkSession, source_dir: str, output_dir: str, register: bool = True) -> dict[str, str]:
     """Run the whole batch monitor and write every relation under ``output_dir``.
 
-    Decoded logs are materialised once (``decoded_*``) so the expensive JSON
-    parsing is not repeated by the joins and aggregations that follow;
-    every table is replaced on rerun.  Returns relation name -> path.
+    The transaction log is decoded once and every table is replaced on rerun.
+    Returns relation name -> path.
     """
     use_utc(spark)
     paths = {name: os.path.join(output_dir, sub) for name, sub in RELATIONS.items()}
-    write_rejects(spark, source_dir, output_dir)
-    tx_path = os.path.join(output_dir, "decoded_transactions")
-    ch_path = os.path.join(output_dir, "decoded_changes")
-    write_table(transactions(spark, source_dir), tx_path)
-    write_table(changes(spark, source_dir), ch_path)
-    tx = spark.read.parquet(tx_path)
-    ch = spark.read.parquet(ch_path)
-    write_table(fold_customers(ch), paths["customers"], fmt="json")
-    write_table(matched(enrich_asof(tx, customer_versions(ch))), paths["enriched_transactions"] + "_full")
-    full = spark.read.parquet(paths["enriched_transactions"] + "_full")
+    write_table(customer_table(spark, source_dir), paths["customers"], fmt="json")
+    full = publish(split_and_enrich(spark, source_dir, output_dir), output_dir, RELATIONS["enriched_transactions"] + "_full")
     write_table(enriched_view(full), paths["enriched_transactions"])
     write_table(A.threshold_alerts(A.windowed_spend(full, ALERT_KEYS)), paths["stolen_card_alerts"])
     write_table(A.threshold_alerts(A.windowed_spend(full, A.ACCOUNT_KEYS)), paths["account_overspend_alerts"])

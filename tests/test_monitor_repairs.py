@@ -51,7 +51,7 @@ def test_a_day_that_lost_its_alerts_is_emptied(spark, tmp_path):
 def test_reruns_leave_the_same_rejects(spark, small_dir, tmp_path):
     counts = []
     for _ in range(2):
-        monitor.write_rejects(spark, small_dir, str(tmp_path))
+        monitor.enriched_transactions(spark, small_dir, str(tmp_path))
         monitor.alert_null_key_rows(spark, small_dir, str(tmp_path))
         counts.append([spark.read.parquet(os.path.join(tmp_path, "rejects", name)).count() for name in ("transactions", "changes", "alert_keys")])
     # these change records all decode, so their reject log is empty
@@ -59,6 +59,6 @@ def test_reruns_leave_the_same_rejects(spark, small_dir, tmp_path):
 
 
 def test_stolen_card_alerts_scan_the_raw_log_once(spark, small_dir):
-    for job in (monitor.stolen_card_alerts, monitor.overspend_alert_changelog):
+    for job in (monitor.card_alerts, monitor.overspend_alert_changelog):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "tx_records" not in plan  # decoded once, before the join

@@ -14,12 +14,12 @@ import pytest
 from cardwatch.plans import audits, customers, monitor
 
 KEYED = [
-    monitor.enriched_transactions,
-    monitor.stolen_card_alerts,
-    monitor.account_overspend_alerts,
+    monitor.enriched_full,
+    monitor.card_alerts,
+    monitor.account_alerts,
     monitor.stolen_card_alerts_current,
     monitor.overspend_alert_changelog,
-    monitor.customer_table_build,
+    monitor.customer_table,
     customers.customer_upsert_table,
     audits.card_burst_groups,
     audits.spend_anomaly_scores,
@@ -38,7 +38,7 @@ def test_keyed_jobs_stay_parallel_and_jvm_side(spark, small_dir, job):
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):
-    df = monitor.stolen_card_alerts(spark, small_dir)
+    df = monitor.card_alerts(spark, small_dir)
     explained = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
