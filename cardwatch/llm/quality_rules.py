@@ -75,8 +75,10 @@ def host_failure_rates(judged: DataFrame) -> DataFrame:
     """Failure rate of every host, shrunk with an empirical beta prior.
 
     ``judged`` has ``host`` and ``base_failed``.  The prior's mean and strength
-    come from the hosts' own rates by the method of moments, after taking off the
-    variance that sampling alone explains.
+    come from the hosts' own rates by the method of moments.  With B the variance
+    between hosts and ``noise`` the mean of 1 / n, the rates vary by
+    B * (1 - noise) + noise * mean * (1 - mean), which is solved for B.  Where every
+    host has one document, nothing tells hosts apart and all get the mean rate.
     """
     hosts = materialize(
         judged.where(F.col("host").isNotNull())
@@ -90,7 +92,8 @@ def host_failure_rates(judged: DataFrame) -> DataFrame:
     ).first()
     mean = seen["mean"] or 0.0
     spread = mean * (1 - mean)
-    between = max((seen["variance"] or 0.0) - (seen["noise"] or 0.0) * spread, 1e-6)
+    noise = seen["noise"] or 0.0
+    between = max(((seen["variance"] or 0.0) - noise * spread) / (1 - noise), 1e-6) if noise < 1 else 1e-6
     strength = max(spread / between - 1, 1.0)
     return hosts.select(
         "host", ((F.col("failed") + mean * strength) / (F.col("n") + strength)).alias("host_failure_rate")

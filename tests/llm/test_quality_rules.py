@@ -40,6 +40,20 @@ def test_a_host_is_judged_on_its_own_record_only_with_enough_documents(spark):
     assert None not in rates
 
 
+def test_a_long_tail_of_small_hosts_does_not_hide_a_bad_one(spark):
+    # 19 of 20 hosts have one document; a fifth of all hosts fail on nearly everything, the others on little
+    hosts = [("bad", True)] * 200 + [(f"one{k}", k % 4 == 0) for k in range(3800)]
+    hosts += [(f"many{k}", d < (18 if k % 5 == 0 else 2)) for k in range(200) for d in range(20)]
+    rates = {r.host: r.host_failure_rate for r in host_failure_rates(spark.createDataFrame(hosts, "host string, base_failed boolean")).collect()}
+    assert rates["bad"] > 0.97 and rates["one0"] < 0.9
+
+
+def test_hosts_of_one_document_each_get_the_mean_rate(spark):
+    hosts = [(f"one{k}", k % 4 == 0) for k in range(40)]
+    rates = host_failure_rates(spark.createDataFrame(hosts, "host string, base_failed boolean")).collect()
+    assert len(rates) == 40 and all(abs(r.host_failure_rate - 0.25) < 1e-3 for r in rates)
+
+
 def test_documents_of_a_rejected_host_go(spark):
     good = " ".join(f"w{k}" for k in range(40))
     rows = [(k, "short", "bad") for k in range(300)] + [(300, good, "bad"), (301, good, None)]
