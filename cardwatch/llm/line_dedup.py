@@ -1,159 +1,178 @@
-"""Removal of repeated runs of lines by winnowing.
-
-A run of lines with at least ``min_words`` words that already occurred in an
-earlier document, or earlier in the same one, is deleted; its first occurrence
-stays.  From every line on, the shortest run with enough words is a window, and
-the smallest line hash in a window is its fingerprint.  Equal runs contain an
-equal window, so they are sure to share a fingerprint: lines whose windows have
-a fingerprint seen only once are dropped from the search at once.
-
-Around shared fingerprints, matches extend forwards over the windows that start
-at a line and backwards over those that end at it.  Every window is compared with the
-first occurrence of the same lines only, never with all others, so a
-line that a third of all documents share costs one row for each of them.
-
-Defined results for odd input: null and blank texts have no lines to delete;
-blank lines inside a deleted run go with it; documents with a null id count as
-the latest; repeated rows are copies of each other; an empty table gives an
-empty result.
+"""Removal of repeated passages by winnowing.
+
+A passage of at least ``min_words`` words that already occurred in an earlier
+document is deleted, wherever its lines begin and end; its first occurrence stays.
+A passage repeated within one document goes if a whole line lies in it, so a single
+line of recurring words stays as it is.
+
+All stretches of ``min_words`` words are windows.  The smallest hash of the
+half-length word groups in a window is its fingerprint, which neighbouring windows
+mostly share.  Equal windows have equal fingerprints, so windows whose fingerprint
+occurs in one document only are dropped from the search at once.  The others are
+compared with the first occurrence of the same words only, never with all others.
+Repeated windows that touch are one passage, which so extends word by word to where
+the texts differ.
+
+A deleted passage goes with the white space after it; if it began inside a line
+and held a line break, one line break stays.
+
+Defined results for odd input: null and blank texts have nothing to delete;
+documents with a null id count as the latest; repeated rows are copies of each
+other; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import words
+from cardwatch.llm.common import SPACE, words
 from cardwatch.session import materialize
 
+#: Where a word begins after white space: cuts a text into words with the white space after them.
+WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
+
 
-def _gather(steps: Column, min_words: int, seed: int) -> Column:
-    """Take the lines at ``steps``, in that order, until they hold ``min_words`` words.
+def _slide(df: DataFrame, column: str, width: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replace each entry of an array by ``width`` entries from it on, combined.
 
-    Gives their ``words``, the line ``end`` that came last, the ``fingerprint`` (the
-    smallest hash and its line) and ``content``, a hash of ``seed`` and all lines taken.
+    Combined entries are combined again, so the work grows with the logarithm of ``width``.
     """
-    nothing = F.struct(
-        F.lit(0).cast("long").alias("words"),
-        F.lit(0).alias("end"),
-        F.lit(None).cast("struct<hash: bigint, number: int>").alias("fingerprint"),
-        F.lit(seed).cast("long").alias("content"),
-    )
+    reached = 1
+    while reached < width:
+        step = min(reached, width - reached)
+        count = F.greatest(F.size(column) - step, F.lit(0))
+        df = df.withColumn(column, F.zip_with(F.slice(column, 1, count), F.slice(column, step + 1, count), combine))
+        reached += step
+    return df
 
-    def take(taken: Column, step: Column) -> Column:
-        line = F.get("lines", step)
-        more = F.struct(
-            (taken.words + line.words).alias("words"),
-            line.number.alias("end"),
-            F.least(taken.fingerprint, F.struct(line.hash.alias("hash"), line.number.alias("number"))).alias("fingerprint"),
-            F.xxhash64(taken.content, line.hash).alias("content"),
-        )
-        return F.when(taken.words >= min_words, taken).otherwise(more)
 
-    return F.aggregate(steps, nothing, take)
+def _hashes(text: Column) -> Column:
+    return F.transform(words(text), lambda word: F.xxhash64(word))
 
 
-def _windows(documents: DataFrame, min_words: int) -> DataFrame:
-    """Each line's windows of at least ``min_words`` words: one starts at the line, one ends at it.
+def _both(a: Column, b: Column) -> Column:
+    return F.xxhash64(a, b)
 
-    ``lines`` holds a document's lines with words, so a window has ``min_words`` lines at
-    most and needs no shuffle.  A window that ends at a line is left out where the
-    one that starts at its first line has the same lines; that depends on those
-    lines alone, so it is left out of every copy.
 
-    Columns: the document's order (``unnamed``, ``id``, ``row_id``), the numbers of the
-    ``first`` and ``last`` line, ``fingerprint`` and ``content``.
+def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
+    """Runs of neighbouring windows with the same fingerprint.
+
+    Columns: ``row_id``, ``fingerprint``, the first window ``start``, the window ``stop``
+    after the last, and ``recurs``: whether the document repeats words of its own.
     """
-    reach, last = min_words - 1, F.size("lines") - 1
-    forwards = F.transform("lines", lambda line, k: F.struct(
-        line.number.alias("start"),
-        F.lit(0).cast("long").alias("spare"),
-        _gather(F.sequence(k, F.least(k + reach, last)), min_words, seed=0).alias("taken"),
+    group = (min_words + 1) // 2
+    df = _slide(texts.select("row_id", _hashes(F.col("text")).alias("hashes")), "hashes", group, _both)
+    df = df.withColumns({"recurs": F.size(F.array_distinct("hashes")) < F.size("hashes"), "least": F.col("hashes")}).drop("hashes")
+    df = _slide(df, "least", min_words - group + 1, lambda a, b: F.least(a, b))
+    start = F.transform("least", lambda h, k: F.when(
+        (k == 0) | (h != F.get("least", k - 1)), F.struct(h.alias("fingerprint"), k.alias("start"))
     ))
-    backwards = F.transform("lines", lambda line, k: F.struct(
-        line.number.alias("start"),
-        line.words.alias("spare"),
-        _gather(F.sequence(k, F.greatest(k - reach, F.lit(0)), F.lit(-1)), min_words, seed=1).alias("taken"),
+    df = df.select("row_id", "recurs", F.size("least").alias("n"), F.array_compact(start).alias("starts"))
+    runs = F.zip_with("starts", F.slice("starts", 2, F.size("starts")), lambda a, b: F.struct(
+        a.fingerprint.alias("fingerprint"), a.start.alias("start"), F.coalesce(b.start, F.col("n")).alias("stop")
     ))
-    # a window that ends at a line must hold enough words without that line too, or it is the other kind again
-    complete = F.filter(F.concat(forwards, backwards), lambda w: w.taken.words - w.spare >= min_words)
-    return documents.select("unnamed", "id", "row_id", F.inline(complete)).select(
-        "unnamed", "id", "row_id",
-        F.least("start", "taken.end").alias("first"),
-        F.greatest("start", "taken.end").alias("last"),
-        "taken.fingerprint", "taken.content",
-    )
+    return df.select("row_id", "recurs", F.inline(runs))
 
 
-def _later_windows(windows: DataFrame) -> DataFrame:
-    """Windows (``row_id``, ``first``, ``last``) whose content occurred earlier."""
-    position = F.struct("row_id", "fingerprint.number")
+def _repeated_windows(texts: DataFrame, min_words: int) -> DataFrame:
+    """First words of the windows that occurred earlier, by ``row_id``: all ``repeated`` ones, and those from ``elsewhere``."""
+    runs = materialize(_fingerprints(texts, min_words), "window-fingerprints")
     shared = materialize(
-        windows.groupBy("fingerprint.hash")
-        .agg(F.min(position).alias("earliest"), F.max(position).alias("latest"))
+        runs.groupBy("fingerprint")
+        .agg(F.min("row_id").alias("earliest"), F.max("row_id").alias("latest"))
         .where(F.col("earliest") != F.col("latest"))
-        .select("hash"),
+        .select("fingerprint"),
         "shared-fingerprints",
     )
-    matched = windows.withColumn("hash", F.col("fingerprint.hash")).join(shared, "hash").drop("hash", "fingerprint")
-    matched = materialize(matched, "matched-windows")
+    searched = runs.where("recurs").unionByName(runs.where("not recurs").join(shared, "fingerprint", "left_semi"))
+    searched = searched.groupBy("row_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
+    df = texts.join(materialize(searched, "searched-windows"), "row_id").withColumn("hashes", _hashes(F.col("text")))
+    df = _slide(df.drop("text"), "hashes", min_words, _both)
+    windows = F.flatten(F.transform("runs", lambda r: F.transform(
+        F.slice("hashes", r.start + 1, r.stop - r.start), lambda h, k: F.struct(h.alias("content"), (r.start + k).alias("first"))
+    )))
+    windows = materialize(df.select("unnamed", "id", "row_id", F.inline(windows)), "matched-windows")
     place = F.struct("unnamed", "id", "row_id", "first")
     firsts = materialize(
-        matched.groupBy("content")
+        windows.groupBy("content")
         .agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
         .drop("n"),
         "first-windows",
     )
-    return matched.join(firsts, "content").where(place != F.col("earliest")).select("row_id", "first", "last")
-
-
-def _merge(ranges: DataFrame) -> DataFrame:
-    """Join overlapping and adjacent ranges of lines into runs: ``row_id`` and the array ``removed``."""
-    earlier = Window.partitionBy("row_id").orderBy("first", "last")
-    reached = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int")
-    runs = ranges.withColumn("starts", starts).withColumn("run", F.sum("starts").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
-    return (
-        runs.groupBy("row_id", "run")
-        .agg(F.struct(F.min("first").alias("first"), F.max("last").alias("last")).alias("lines"))
-        .groupBy("row_id")
-        .agg(F.sort_array(F.collect_list("lines")).alias("removed"))
+    later = windows.join(firsts, "content").where(place != F.col("earliest"))
+    elsewhere = F.when(F.col("earliest.row_id") != F.col("row_id"), F.col("first"))
+    return later.groupBy("row_id").agg(
+        F.sort_array(F.collect_list("first")).alias("repeated"), F.sort_array(F.collect_list(elsewhere)).alias("elsewhere")
+    )
+
+
+def _passages(starts: str, min_words: int) -> Column:
+    """Join overlapping and adjacent windows, given by their sorted first words, into ranges of words."""
+    first = F.transform(starts, lambda x, k: F.when((k == 0) | (x - F.get(starts, k - 1) > min_words), x))
+    last = F.transform(starts, lambda x, k: F.when(
+        (k == F.size(starts) - 1) | (F.get(starts, k + 1) - x > min_words), x + min_words - 1
+    ))
+    return F.zip_with(F.array_compact(first), F.array_compact(last), lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+
+
+def _breaks(first: Column, last: Column) -> Column:
+    """How many of the words ``first`` to ``last`` have a line break after them."""
+    return F.size(F.filter(F.slice("pieces", first + 1, last - first + 1), lambda piece: F.contains(piece, F.lit("\n"))))
+
+
+def _holds_line(passage: Column) -> Column:
+    """Whether a whole line lies in a passage: at least two ends of lines do, those of the text included."""
+    first, last = passage["first"], passage["last"]
+    at_end = (last == F.size("pieces") - 1) & ~F.contains(F.get("pieces", last), F.lit("\n"))
+    before = F.when(first == 0, 1).otherwise(_breaks(first - 1, first - 1))
+    return before + _breaks(first, last) + at_end.cast("int") >= 2
+
+
+def _remaining(text: Column) -> Column:
+    """The text without its ``removed`` ranges of words."""
+    start = F.get("removed", F.lit(0))["first"]
+    head = F.when(start == 0, "").otherwise(
+        F.concat(F.regexp_extract(text, f"^{SPACE}*", 0), F.array_join(F.slice("pieces", 1, start), ""))
     )
 
+    def after(passage: Column, following: Column) -> Column:
+        first, last = passage["first"], passage["last"]
+        end = F.coalesce(following["first"], F.size("pieces"))
+        inside = (first > 0) & (_breaks(first - 1, first - 1) == 0) & (last < F.size("pieces") - 1)
+        line_end = F.when(inside & (_breaks(first, last) > 0), "\n").otherwise("")
+        return F.concat(line_end, F.array_join(F.slice("pieces", last + 2, end - last - 1), ""))
+
+    return F.concat(head, F.array_join(F.zip_with("removed", F.slice("removed", 2, F.size("removed")), after), ""))
+
 
 def remove_repeated_lines(
     docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_words: int = 50
 ) -> DataFrame:
-    """Delete later repeats of line runs with at least ``min_words`` words.
+    """Delete later repeats of passages with at least ``min_words`` words.
 
-    Returns ``row`` (all input columns), ``removed``, the deleted runs as an array of
-    ``first`` and ``last`` line number from zero, and ``clean_text``.
+    Returns ``row`` (all input columns), ``removed``, the deleted passages as an array of
+    ``first`` and ``last`` word number from zero, and ``clean_text``.
     """
     numbered = materialize(
         docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")), "numbered-documents"
     )
-    lines = F.transform(
-        F.split(F.col(f"row.`{text}`"), "\n"),
-        lambda line, number: F.struct(
-            number.alias("number"), F.size(words(line)).cast("long").alias("words"), F.xxhash64(line).alias("hash")
-        ),
-    )
-    ident = F.col(f"row.`{doc_id}`")
-    documents = materialize(
-        numbered.select(
-            "row_id", ident.isNull().alias("unnamed"), ident.alias("id"), F.filter(lines, lambda x: x.words > 0).alias("lines")
-        ),
-        "document-lines",
+    ident, source = F.col(f"row.`{doc_id}`"), F.col(f"row.`{text}`")
+    texts = numbered.select("row_id", ident.isNull().alias("unnamed"), ident.alias("id"), source.alias("text"))
+    found = _repeated_windows(texts, min_words).select(
+        "row_id", _passages("repeated", min_words).alias("repeated"), _passages("elsewhere", min_words).alias("elsewhere")
     )
-    runs = _merge(_later_windows(materialize(_windows(documents, min_words), "line-windows")))
-    result = numbered.join(materialize(runs, "removed-runs"), "row_id", "left")
-    # what stays lies between one deleted run and the next
-    edge = F.array(F.struct(F.lit(-1).alias("first"), F.lit(-1).alias("last")))
-    end = F.array(F.struct(F.lit(1 << 30).alias("first"), F.lit(1 << 30).alias("last")))
-    gaps = F.zip_with(F.concat(edge, "removed"), F.concat("removed", end), lambda a, b: F.struct((a.last + 1).alias("first"), (b.first - a.last - 1).alias("count")))
-    result = result.withColumns({"gaps": gaps, "all_lines": F.split(F.col(f"row.`{text}`"), "\n")})
-    kept = F.flatten(F.transform("gaps", lambda g: F.slice("all_lines", g["first"] + 1, g["count"])))
-    clean = F.when(F.col("removed").isNull(), F.col(f"row.`{text}`")).otherwise(F.array_join(kept, "\n"))
+    result = numbered.join(materialize(found, "repeated-passages"), "row_id", "left")
+    # each word with the white space after it
+    pieces = F.split(F.regexp_replace(source, f"^{SPACE}+", ""), WORD_START)
+    result = result.withColumn("pieces", F.when(F.col("repeated").isNotNull(), pieces))
+    removed = F.flatten(F.transform("repeated", lambda r: F.when(_holds_line(r), F.array(r)).otherwise(
+        F.filter("elsewhere", lambda e: (e["first"] >= r["first"]) & (e["last"] <= r["last"]))
+    )))
+    result = result.withColumn("removed", F.when(F.col("repeated") == F.col("elsewhere"), F.col("repeated")).otherwise(removed))
+    clean = F.when(F.size("removed") > 0, _remaining(source)).otherwise(source)
     nothing = F.array().cast("array<struct<first: int, last: int>>")
     return result.select("row", F.coalesce("removed", nothing).alias("removed"), clean.alias("clean_text"))

@@ -106,7 +106,7 @@ def quality_scores(spark: SparkSession, source_dir: str, sample_size: int = 10_0
 
 
 def repeated_line_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document without the line runs that repeat earlier ones."""
+    """Every document without the passages that repeat earlier ones."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     cleaned = line_dedup.remove_repeated_lines(docs)
     return cleaned.select("row.doc_id", "removed", "clean_text")
