@@ -147,29 +147,34 @@ def format_turns(turns: DataFrame) -> DataFrame:
     )
 
 
-def read_formatted(formatted: str) -> tuple[str, str]:
-    """Role and text of one formatted turn."""
-    role, text = re.fullmatch(r"(?s)### ((?:[^\\:]|\\.)*): (.*)</turn>\n", formatted).groups()
-    return unescape(role), unescape(text)
+def read_turns(running: str) -> tuple[list[tuple[str, str]], str]:
+    """Role and text of every turn that ends in a running text, found by the template's marks alone, and the rest."""
+    *ended, rest = running.split("</turn>\n")
+    turns = [re.fullmatch(r"(?s)### ((?:[^\\:]|\\.)*): (.*)", turn).groups() for turn in ended]
+    return [(unescape(role), unescape(text)) for role, text in turns], rest
 
 
 class _Digest:
-    """Running sums over the turns of one conversation."""
+    """Running sums over one conversation, read as one text; ``rest`` is the turn that hasn't ended yet."""
 
     def __init__(self) -> None:
         self.turns, self.loss = hashlib.sha256(), hashlib.sha256()
         self.n_turns = self.loss_chars = self.formatted_chars = 0
+        self.rest = ""
 
     def add(self, formatted: str, start: int, end: int) -> None:
-        role, text = read_formatted(formatted)
+        turns, self.rest = read_turns(self.rest + formatted)
+        for role, text in turns:
+            self.turns.update(f"{role}\n{text}\n".encode())
         learned = unescape(formatted[start:end])
-        self.turns.update(f"{role}\n{text}\n".encode())
         self.loss.update(learned.encode())
-        self.n_turns += 1
+        self.n_turns += len(turns)
         self.loss_chars += len(learned)
         self.formatted_chars += len(formatted)
 
     def row(self, conv_id: int) -> tuple:
+        if self.rest:
+            raise ValueError(f"conversation {conv_id} ends inside a turn")
         return (
             conv_id, self.n_turns, self.turns.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.formatted_chars
         )

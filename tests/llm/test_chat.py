@@ -50,6 +50,20 @@ def test_conversations_read_back_exactly(spark):
     assert "".join(r.formatted for r in joined).count("</turn>") == len(joined)
 
 
+def test_turns_are_told_apart_in_one_running_text(spark):
+    rows = [(1, k, "a:b" if k % 2 else "user", text) for k, text in enumerate(TRAPS)]
+    formatted = chat.format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    running = "".join(r.formatted for r in formatted.orderBy("turn").collect())
+    assert chat.read_turns(running) == ([r[2:] for r in rows], "")
+    # the whole conversation in one row, and then cut in the middle of a turn
+    for pieces in ([running], [running[:30], running[30:]]):
+        whole = spark.createDataFrame(
+            [(1, k, "", "", piece, 0, 0) for k, piece in enumerate(pieces)],
+            "conv_id long, turn long, role string, text string, formatted string, loss_start int, loss_end int",
+        )
+        assert chat.read_back(whole).first()[:3] == chat.read_back(formatted).first()[:3]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(alphabet="\\#</turn>: \nab"))
 def test_unescape_reverts_the_escapes(text):
