@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm import (
     decontamination,
+    fit_packing,
+    lexical_search,
     line_dedup,
     mixing,
     packing,
@@ -19,6 +21,7 @@ from cardwatch.llm import (
     quality_rules,
     secrets,
     simhash,
+    whitening,
 )
 from cardwatch.sources import read_table
 
@@ -110,3 +113,30 @@ def repeated_line_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     cleaned = line_dedup.remove_repeated_lines(docs)
     return cleaned.select("row.doc_id", "removed", "clean_text")
+
+
+def documents_in_sequences(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1024 tokens, with a checksum of its ids."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    pieces = fit_packing.token_pieces(docs, tokenizer or tokenizer_path(), end_id=2)
+    measured = pieces.select(
+        "doc_id", "piece", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32")
+    )
+    return fit_packing.pack_pieces(measured).select("row.*", "sequence_id", F.col("offset").cast("long"))
+
+
+def documents_about_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return lexical_search.search(docs, read_table(spark, source_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the table's main components, a row for each, with unit variance."""
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    table, explained, error = whitening.whiten(vectors)
+    shares = F.array(*[F.lit(float(share)) for share in explained]).cast("array<double>")
+    return table.select("row.vec_id", "n", F.col("deviation").cast("long"), F.posexplode("whitened").alias("k", "whitened")).select(
+        "vec_id", (F.col("k") + 1).alias("component"), "n", "deviation", "whitened", F.get(shares, "k").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
