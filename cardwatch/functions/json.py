@@ -20,6 +20,7 @@ it cannot tell these cases apart; the variant's exact type can.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,17 +30,29 @@ from cardwatch.schemas import SPARK_TYPES
 _NUMBER_TYPES = ("BIGINT", "DOUBLE", "FLOAT")
 
 
-def parse_json(text: Column) -> Column:
-    """Parse JSON text (or UTF-8 bytes) into a variant; null when unparsable.
+#: The payload inside the variant that :func:`marked_json` gives.
+PAYLOAD = "$[0]"
+
+
+def marked_json(text: Column) -> Column:
+    """Parse JSON text (or UTF-8 bytes) as the first of two array entries; the other is the text's hash.
 
     The parser stops after the first value, so text behind it would pass unseen.
-    Parsed as the first of two array entries, a payload is accepted only if the
-    second entry and the end of the array follow it.
+    :func:`is_complete` accepts a payload only if its own hash and the end of the
+    array follow it; no payload can imitate that.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text.cast("string"), F.lit(',"end"]')))
-    complete = lambda v: (F.try_variant_get(v, "$[1]", "string") == "end") & F.try_variant_get(v, "$[2]", "variant").isNull()
+    return F.try_parse_json(F.concat(F.lit("["), text.cast("string"), F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def is_complete(marked: Column, text: Column) -> Column:
+    """True when ``marked``, from :func:`marked_json`, holds the whole text as one JSON value."""
+    return (F.try_variant_get(marked, "$[1]", "long") == F.xxhash64(text)) & get_field(marked, "$[2]").isNull()
+
+
+def parse_json(text: Column) -> Column:
+    """Parse JSON text (or UTF-8 bytes) into a variant; null when unparsable."""
     # the one-element array keeps the parse from being repeated for each use
-    return F.get(F.transform(F.array(wrapped), lambda v: F.when(complete(v), F.try_variant_get(v, "$[0]", "variant"))), 0)
+    return F.get(F.transform(F.array(marked_json(text)), lambda v: F.when(is_complete(v, text), get_field(v, PAYLOAD))), 0)
 
 
 def json_kind(v: Column) -> Column:
@@ -75,20 +88,22 @@ def kind_matches(fv: Column, kind: str) -> Column:
     return is_json_null(fv) | F.coalesce(ok, F.lit(False))
 
 
-def declared_fields(v: Column, fields: dict[str, str], path: str = "$") -> tuple[Column, dict[str, Column]]:
-    """Check and extract declared fields below ``path``.
+def object_fields(v: Column, names: Iterable[str], path: str = "$") -> Column:
+    """The named fields of the object at ``path`` as a struct of variants; null if there is no object."""
+    return F.try_variant_get(v, path, "struct<" + ", ".join(f"`{name}`: variant" for name in names) + ">")
+
+
+def declared_fields(found: Column, fields: dict[str, str]) -> tuple[Column, dict[str, Column]]:
+    """Check and convert declared fields, found by :func:`object_fields`.
 
     Returns ``(ok, values)``: ``ok`` is true when every declared field is
     null, absent or of its declared kind; ``values`` maps each field name to
     its typed value.
     """
     ok = F.lit(True)
-    values: dict[str, Column] = {}
     for name, kind in fields.items():
-        field_path = f"{path}.{name}"
-        ok = ok & kind_matches(get_field(v, field_path), kind)
-        values[name] = F.try_variant_get(v, field_path, SPARK_TYPES[kind].simpleString())
-    return ok, values
+        ok = ok & kind_matches(found[name], kind)
+    return ok, {name: F.try_variant_get(found[name], "$", SPARK_TYPES[kind].simpleString()) for name, kind in fields.items()}
 
 
 #: Texts that a lenient reading takes for a number: a whole number, and any number as JSON writes it.
@@ -117,18 +132,12 @@ def lenient_fields(v: Column, fields: dict[str, str]) -> tuple[Column, dict[str,
     return ok, values
 
 
-def value_at(v: Column, path: str, kind: str) -> Column:
+def value_at(v: Column, path: str, kind: str, root: str = "$") -> Column:
     """The value at a path such as ``after->email``; null if a part is missing or the value is of another kind."""
-    fv = get_field(v, "$" + "".join(f"['{name}']" for name in path.split("->")))
+    fv = get_field(v, root + "".join(f"['{name}']" for name in path.split("->")))
     return F.when(kind_matches(fv, kind), F.try_variant_get(fv, "$", SPARK_TYPES[kind].simpleString()))
 
 
-def nested_object_ok(v: Column, path: str) -> Column:
-    """True when the value at ``path`` is null, absent or a JSON object."""
-    fv = get_field(v, path)
-    return is_json_null(fv) | is_object(fv)
-
-
 def json_object(columns: dict[str, Column]) -> Column:
     """Encode named columns as a JSON object, writing nulls rather than omitting them."""
     return F.to_json(

@@ -10,15 +10,20 @@ works unchanged on streaming DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.json import (
+    PAYLOAD,
     declared_fields,
-    get_field,
+    is_complete,
+    is_json_null,
     is_object,
     lenient_fields,
-    nested_object_ok,
+    marked_json,
+    object_fields,
     parse_json,
     value_at,
 )
@@ -57,16 +62,24 @@ CHANGE_COLUMNS = [
 ]
 
 
-def with_parsed_value(records: DataFrame) -> DataFrame:
-    """Add ``_v``, the record value parsed once into a variant.
+def once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once for each row, however often they are used.
 
-    The parse is produced by a one-element ``explode`` rather than a plain
-    projection.  A filter on decoded fields (such as "accepted records
-    only") is otherwise pushed below the projection with the parse expression
-    substituted into it once per field check, which parses every payload
-    many times; filters are never pushed below a generator's output.
+    They come from a one-element ``explode`` rather than a plain projection.  A
+    filter on decoded fields (such as "accepted records only") is otherwise pushed
+    below the projection with the parse expression substituted into it once for each
+    field check; filters are never pushed below a generator's output.
     """
-    return records.select("*", F.explode(F.array(parse_json(F.col("value")))).alias("_v"))
+    for name, column in columns.items():
+        df = df.select("*", F.explode(F.array(column)).alias(name))
+    return df
+
+
+def with_fields(records: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Parse each record's value: ``_json`` has it marked, ``_fields`` the named fields, null unless it is one JSON object."""
+    marked, value = F.col("_json"), F.col("value")
+    parsed = once(records, _json=marked_json(value))
+    return once(parsed, _fields=F.when(is_complete(marked, value), object_fields(marked, names, PAYLOAD)))
 
 
 def classify_transactions(records: DataFrame, lenient: bool = False) -> DataFrame:
@@ -79,15 +92,22 @@ def classify_transactions(records: DataFrame, lenient: bool = False) -> DataFram
     kept for log-order computations.  A ``lenient`` reading also accepts field
     names in any case and numbers sent as text.
     """
-    v = F.col("_v")
-    ok, values = (lenient_fields if lenient else declared_fields)(v, TRANSACTION_FIELDS)
-    parsed = with_parsed_value(records.where(F.col("value").isNotNull())).select(
+    records = records.where(F.col("value").isNotNull())
+    if lenient:
+        parsed = once(records, _v=parse_json(F.col("value")))
+        ok, values = lenient_fields(F.col("_v"), TRANSACTION_FIELDS)
+        ok = F.col("_v").isNotNull() & is_object(F.col("_v")) & ok
+    else:
+        parsed = with_fields(records, TRANSACTION_FIELDS)
+        ok, values = declared_fields(F.col("_fields"), TRANSACTION_FIELDS)
+        ok = F.col("_fields").isNotNull() & ok
+    parsed = parsed.select(
         "topic",
         "partition",
         "offset",
         "timestamp",
         F.col("value").cast("string").alias("payload"),
-        (v.isNotNull() & is_object(v) & ok).alias("_well_formed"),
+        ok.alias("_well_formed"),
         *[c.alias(name) for name, c in values.items()],
     )
     parsed = parsed.withColumn("event_time", parse_event_time(F.col("transaction_timestamp")))
@@ -142,15 +162,17 @@ def classify_changes(
     further values as ``column: (path, kind)``; they come in the struct ``picked``.
     """
     fields = row_fields if row_fields is not None else CUSTOMER_FIELDS
-    v = F.col("_v")
-    ok_after, values = declared_fields(v, fields, "$.after")
-    ok_op, op_values = declared_fields(v, {"op": "text"})
-    ok = v.isNotNull() & is_object(v) & nested_object_ok(v, "$.after") & ok_after
+    event, image = F.col("_fields"), F.col("_image")
+    parsed = with_fields(records.where(F.col("topic") == F.lit(topic)), ["op", "after"])
+    parsed = once(parsed, _image=object_fields(event["after"], fields))
+    no_after = is_json_null(event["after"])
+    ok_image, values = declared_fields(image, fields)
+    ok_op, op_values = declared_fields(event, {"op": "text"})
+    ok = event.isNotNull() & (no_after | image.isNotNull()) & ok_image
     if check_op:
         ok = ok & ok_op
-    after = get_field(v, "$.after")
     tombstone = F.col("value").isNull()
-    return with_parsed_value(records.where(F.col("topic") == F.lit(topic))).select(
+    return parsed.select(
         "topic",
         "partition",
         "offset",
@@ -159,10 +181,10 @@ def classify_changes(
         tombstone.alias("is_tombstone"),
         F.col("value").cast("string").alias("payload"),
         op_values["op"].alias("op"),
-        (after.isNotNull() & ~F.coalesce(F.is_variant_null(after), F.lit(False))).alias("has_after"),
+        (~no_after).alias("has_after"),
         *[c.alias(name) for name, c in values.items()],
         F.when(~tombstone & ~ok, F.lit(MALFORMED)).alias("reason"),
-        *([F.struct(*[value_at(v, *at).alias(name) for name, at in picked.items()]).alias("picked")] if picked else []),
+        *([F.struct(*[value_at(F.col("_json"), *at, PAYLOAD).alias(name) for name, at in picked.items()]).alias("picked")] if picked else []),
     )
 
 

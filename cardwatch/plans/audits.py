@@ -5,6 +5,8 @@ Each job takes ``(spark, source_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,9 @@ from cardwatch.operators import analytics, audits
 from cardwatch.operators.components import card_clusters
 from cardwatch.plans.monitor import change_records, enriched_full, transactions, tx_records
 from cardwatch.schemas import TRANSACTION_FIELDS
-from cardwatch.session import checkpoint_root, materialize
-from cardwatch.sinks import publish
-from cardwatch.sources import read_table
-from cardwatch.sources.landing import land_payloads
+from cardwatch.session import checkpoint_root, materialize, scratch_path, use_utc
+from cardwatch.sources import table_path
+from cardwatch.streaming.landing import land_queue
 
 
 def refund_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ def card_burst_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hot_key_spend_by_window(spark: SparkSession, source_dir: str, top: int = 10) -> DataFrame:
     """Per-window spend of the ``top`` busiest accounts."""
-    return audits.hot_accounts_by_window(transactions(spark, source_dir), top)
+    spends = transactions(spark, source_dir).select("userid", "event_time", "amount")
+    return audits.hot_accounts_by_window(materialize(spends, "decoded-transactions"), top)
 
 
 def duplicate_payload_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,7 +54,8 @@ def arrival_lag_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def beyond_grace_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions a day or more behind the newest event time already in the log."""
-    return audits.beyond_grace(transactions(spark, source_dir))
+    times = transactions(spark, source_dir).select("partition", "offset", "userid", "event_time", "timestamp")
+    return audits.beyond_grace(materialize(times, "decoded-transactions"))
 
 
 def distinct_cards_per_user_window_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,5 +87,7 @@ def transaction_json_encode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payload_landing(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write queued payment messages, unchanged, as records of the transaction log."""
-    return publish(land_payloads(read_table(spark, source_dir, "queue_messages")), output_dir, "landed_payments")
+    """Append queued payment messages, unchanged, to a landed log; deliveries that it has are not landed again."""
+    use_utc(spark)
+    log = os.path.join(output_dir or scratch_path(spark, "landing"), "landed_payments")
+    return land_queue(spark, table_path(source_dir, "queue_messages"), log)

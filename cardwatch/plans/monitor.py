@@ -43,8 +43,8 @@ from cardwatch.operators.enrich import enrich_asof, enrich_current, enriched_vie
 from cardwatch.schemas import ALERT_KEYS, CUSTOMER_ATTRIBUTES, CUSTOMER_TABLE
 from cardwatch.session import materialize, scratch_path, use_utc
 from cardwatch.sinks import publish, write_table
-from cardwatch.sources import read_log, read_table, table_path
-from cardwatch.sources.landing import land_payloads
+from cardwatch.sources import read_log, table_path
+from cardwatch.streaming.landing import land_queue
 
 TX_LOG = "tx_records"
 CHANGE_LOG = "holder_changes"
@@ -372,16 +372,20 @@ def alert_case_files(spark: SparkSession, source_dir: str, output_dir: str | Non
 def queue_backlog_alerts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the queue's waiting messages behind the transaction log and report the account alerts they change.
 
-    The landed records continue the offsets of partition 0 in a segment of their
-    own.  A repeated run writes the same segment again, so each delivery lands once.
+    The landed records continue the offsets of partition 0 in a log of their own, to
+    which a repeated run adds only deliveries that are new to the queue.
     Landed records that fail decoding go to ``rejects/landed_payments``, and the
     alert table over the whole log to ``account_overspend_alerts``.
     """
     output_dir = output_dir or scratch_path(spark, "queue-backlog")
     log = tx_records(spark, source_dir)
     last = log.where(F.col("partition") == 0).agg(F.max("offset")).first()[0]
-    messages = read_table(spark, source_dir, "queue_messages")
-    landed = publish(land_payloads(messages, first_offset=0 if last is None else last + 1), output_dir, "landed_payments")
+    landed = land_queue(
+        spark,
+        table_path(source_dir, "queue_messages"),
+        os.path.join(output_dir, "landed_payments"),
+        first_offset=0 if last is None else last + 1,
+    )
     publish(decode_rejects(landed), output_dir, "rejects/landed_payments")
     decoded = decode_transactions(log).withColumn("arrived", F.lit(False)).unionByName(
         decode_transactions(landed).withColumn("arrived", F.lit(True))
@@ -435,8 +439,7 @@ def run_monitor(spark: SparkSession, source_dir: str, output_dir: str, register:
     use_utc(spark)
     paths = {name: os.path.join(output_dir, sub) for name, sub in RELATIONS.items()}
     write_table(customer_table(spark, source_dir), paths["customers"], fmt="json")
-    full = publish(split_and_enrich(spark, source_dir, output_dir), output_dir, RELATIONS["enriched_transactions"] + "_full")
-    write_table(enriched_view(full), paths["enriched_transactions"])
+    full = publish(split_and_enrich(spark, source_dir, output_dir), output_dir, RELATIONS["enriched_transactions"])
     write_table(A.threshold_alerts(A.windowed_spend(full, ALERT_KEYS)), paths["stolen_card_alerts"])
     write_table(A.threshold_alerts(A.windowed_spend(full, A.ACCOUNT_KEYS)), paths["account_overspend_alerts"])
     if register:
@@ -451,4 +454,6 @@ def register_relations(spark: SparkSession, paths: dict[str, str]) -> None:
             relation = spark.read.schema(CUSTOMER_TABLE).json(path)
         else:
             relation = spark.read.parquet(path)
+        if name == "enriched_transactions":  # stored with the columns that only the alert rules need
+            relation = enriched_view(relation)
         relation.createOrReplaceTempView(name)

@@ -58,6 +58,17 @@ RECORD_FRAME = T.StructType(
     ]
 )
 
+# A delivery of the payment queue, as the queue's reader stores it.
+QUEUE_MESSAGE = T.StructType(
+    [
+        T.StructField("delivery_tag", T.LongType()),
+        T.StructField("queue", T.StringType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("published_at", T.TimestampType()),
+        T.StructField("redelivered", T.BooleanType()),
+    ]
+)
+
 # Customer load file and typed customer table.
 HOLDER_TABLE = T.StructType(
     [

@@ -11,75 +11,121 @@ arrived, beside what earlier batches stored:
    each transaction that makes a window pass its threshold, or stop passing,
    emits an alert upsert or a withdrawal.
 
-Changes and window totals are tables, so nothing expires: a transaction that
-arrives weeks late still finds its customer and its window.  A batch reads the
-changes of its own customers and the totals of its own days only; windows that get no
-more transactions are never read again.  Every output has one folder for each
-batch, so a retried batch replaces its own rows.
+Each record is decoded once, into a table of the batch that all later steps read.
+Every record that is lost on the way to the alert rule is in one reject log, with its
+stage and its unchanged payload.
+
+Changes and window totals are state tables (:mod:`cardwatch.streaming.state`), so
+nothing expires: a transaction that arrives weeks late still finds its customer and its
+window.  A batch reads the customer buckets and the days of its own transactions only.
+Every output has one folder for each batch, so a retried batch replaces its own rows.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import alerts as A
 from cardwatch.operators.changes import customer_versions, fold_customers
-from cardwatch.operators.decode import decode_changes, decode_transactions
+from cardwatch.operators.decode import CHANGE_COLUMNS, TRANSACTION_COLUMNS, classify_changes, classify_transactions
 from cardwatch.operators.enrich import ENRICHED_COLUMNS, enrich_asof, enrich_current, matched
-from cardwatch.schemas import ALERT_KEYS, TRANSACTION_TOPIC
+from cardwatch.schemas import ALERT_KEYS, CUSTOMER_ATTRIBUTES, TRANSACTION_TOPIC
 from cardwatch.sinks import write_batch
 from cardwatch.sources import read_log_stream
 from cardwatch.streaming import run_available
+from cardwatch.streaming.state import StateTable
 
 #: The alert rules by the prefix of their output folders: per account, and per card as the rule is written.
 RULES = {"": A.ACCOUNT_KEYS, "card_": ALERT_KEYS}
 
 
-def _stored(spark: SparkSession, out: str, name: str, schema) -> DataFrame:
-    """A table of earlier batches; the schema is given because a batch may be empty."""
-    path = os.path.join(out, name)
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+#: Buckets of customers; a state table keeps the number it was started with.
+CUSTOMER_BUCKETS = 64
+
+_KEY_TYPES = {"userid": "int"}
+
+
+def change_state(out: str) -> StateTable:
+    """All customer changes so far, in buckets of customers."""
+    columns = "partition int, offset long, change_ts timestamp, key_id int, op string, id int"
+    attributes = ", ".join(f"{c} {'double' if c == 'avg_credit_spend' else 'string'}" for c in CUSTOMER_ATTRIBUTES)
+    return StateTable(os.path.join(out, "changes"), "bucket", f"bucket int, {columns}, {attributes}")
+
+
+def total_state(out: str, prefix: str) -> StateTable:
+    """A rule's window totals so far, by day."""
+    keys = RULES[prefix]
+    columns = ", ".join(f"{key} {_KEY_TYPES.get(key, 'string')}" for key in keys)
+    return StateTable(
+        os.path.join(out, f"{prefix}totals"),
+        "day",
+        f"day date, window_ts timestamp, {columns}, amount double, avg_credit_spend double",
+        merge=lambda rows: add_up(rows, keys),
+    )
+
+
+def add_up(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each window and group: the amount spent and the largest threshold."""
+    return rows.groupBy("day", "window_ts", *keys).agg(
+        F.sum("amount").alias("amount"), F.max("avg_credit_spend").alias("avg_credit_spend")
+    )
+
+
+def _bucket(customer: str) -> Column:
+    return F.pmod(F.hash(customer), F.lit(CUSTOMER_BUCKETS)).alias("bucket")
 
 
 def enrich_batch(records: DataFrame, batch_id: int, out: str, live: bool) -> DataFrame:
-    """Store the batch's customer changes and enrich its transactions."""
+    """Decode a batch once, store its customer changes, enrich its transactions and log what is lost."""
     spark = records.sparkSession
-    changes = decode_changes(records)
-    write_batch(changes, os.path.join(out, "changes"), batch_id)
-    transactions = decode_transactions(records.where(F.col("topic") == TRANSACTION_TOPIC))
-    known = _stored(spark, out, "changes", changes.schema.add("batch_id", "long")).where(F.col("batch_id") <= batch_id)
-    known = known.join(transactions.select(F.col("userid").alias("id")), "id", "left_semi")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(write_batch(rows, os.path.join(out, name), batch_id))
+
+    changes = stored(classify_changes(records).where(~F.col("is_tombstone")), "decoded_changes")
+    received = stored(classify_transactions(records.where(F.col("topic") == TRANSACTION_TOPIC)), "decoded_transactions")
+    customers = change_state(out)
+    customers.add(changes.where(F.col("reason").isNull()).select(*CHANGE_COLUMNS, _bucket("id")), batch_id)
+
+    transactions = received.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS, "timestamp")
+    buckets = [row.bucket for row in transactions.select(_bucket("userid")).distinct().collect()]  # a fixed number at most
+    known = customers.read(spark, batch_id + 1, buckets).join(transactions.select(F.col("userid").alias("id")), "id", "left_semi")
     if live:
         enriched = enrich_current(transactions, fold_customers(known))
     else:
         enriched = matched(enrich_asof(transactions, customer_versions(known)))
-    path = write_batch(
-        enriched.select(*dict.fromkeys([*ENRICHED_COLUMNS, "partition", "offset", "event_time", "timestamp"])),
-        os.path.join(out, "enriched"),
-        batch_id,
+    columns = dict.fromkeys([*ENRICHED_COLUMNS, "topic", "partition", "offset", "event_time", "timestamp"])
+    enriched = stored(enriched.select(*columns), "enriched")
+    write_batch(lost_records(changes, received, enriched), os.path.join(out, "rejects"), batch_id)
+    return enriched
+
+
+def lost_records(changes: DataFrame, received: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Records that don't reach the written alert rule: ``stage`` says whether the change or transaction
+    was broken, its customer unknown, or a grouping column null."""
+    place = ["topic", "partition", "offset"]
+    ungrouped = reduce(lambda a, b: a | b, [F.col(key).isNull() for key in ALERT_KEYS])
+    reached = received.join(enriched.select(*place, ungrouped.alias("ungrouped")), place, "left")
+    stage = (
+        F.when(F.col("reason").isNotNull(), "transaction").when(F.col("ungrouped").isNull(), "customer").when(F.col("ungrouped"), "alert")
     )
-    return spark.read.parquet(path)
+    broken = changes.where(F.col("reason").isNotNull()).select(*place, F.lit("change").alias("stage"), "payload")
+    return broken.union(reached.select(*place, stage.alias("stage"), "payload").where(F.col("stage").isNotNull()))
 
 
 def continue_alerts(enriched: DataFrame, batch_id: int, out: str, prefix: str, keys: list[str]) -> DataFrame:
     """Alert changes of a batch, whose windows start from the totals of earlier batches."""
     windows = A.with_window(enriched).dropna(subset=keys).withColumn("day", F.to_date("window_ts"))
-    totals = windows.groupBy("day", "window_ts", *keys).agg(
-        F.sum("amount").alias("amount"), F.max("avg_credit_spend").alias("avg_credit_spend")
-    )
-    root = os.path.join(out, f"{prefix}totals")
-    totals.write.mode("overwrite").partitionBy("day").parquet(os.path.join(root, f"batch_id={batch_id}"))
+    totals = total_state(out, prefix)
+    totals.add(add_up(windows, keys), batch_id)
     days = [row.day for row in windows.select("day").distinct().collect()]  # as many as the batch has dates
-    earlier = _stored(enriched.sparkSession, out, f"{prefix}totals", totals.schema.add("batch_id", "long")).where(
-        (F.col("batch_id") < batch_id) & F.col("day").isin(days)
-    )
+    earlier = totals.read(enriched.sparkSession, batch_id, days)
     carried = (
-        earlier.join(windows.select("window_ts", *keys), ["window_ts", *keys], "left_semi")
-        .groupBy("window_ts", *keys)
-        .agg(F.sum("amount").alias("amount"), F.max("avg_credit_spend").alias("avg_credit_spend"))
+        add_up(earlier.join(windows.select("window_ts", *keys), ["window_ts", *keys], "left_semi"), keys)
         .withColumns(
             {
                 "event_time": F.col("window_ts"),
@@ -88,7 +134,7 @@ def continue_alerts(enriched: DataFrame, batch_id: int, out: str, prefix: str, k
                 "offset": F.lit(-1).cast("long"),
             }
         )
-        .drop("window_ts")
+        .drop("window_ts", "day")
     )
     changes = A.alert_changelog(enriched.unionByName(carried, allowMissingColumns=True), keys)
     return changes.where(F.col("partition") >= 0)

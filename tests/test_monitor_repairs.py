@@ -14,7 +14,7 @@ from cardwatch.sources import read_log
 from cardwatch.streaming import monitor as live
 
 
-@pytest.mark.parametrize("tail", [" junk", "}", '{"userid": 2}', "] junk", ", 1", ',"end"'])
+@pytest.mark.parametrize("tail", [" junk", "}", '{"userid": 2}', "] junk", ", 1", ',"end"', ',"end"] junk'])
 def test_text_after_the_json_value_rejects_the_record(spark, tail):
     # made-up payloads: one complete object, then something behind it
     payload = '{"userid": 1}'
