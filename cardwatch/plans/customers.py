@@ -6,6 +6,8 @@ Each job takes ``(spark, source_dir)``; those that write a table also take an
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from cardwatch.operators.changes import compact_log, live_keys, route_tables, up
 from cardwatch.plans.monitor import change_records
 from cardwatch.session import scratch_path, use_utc
 from cardwatch.sinks import publish
+from cardwatch.sinks.releases import Releases
 from cardwatch.sources import read_table
 from cardwatch.sources import holders as H
 
@@ -73,9 +76,35 @@ def threshold_bulk_update(spark: SparkSession, source_dir: str, output_dir: str
 
 
 def _loaded_versions(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    old = _valid_holders(H.validate_holders(_load_file(spark, source_dir)))
-    new = H.apply_threshold_edits(old, _edits(spark, source_dir))
-    return old, new
+    """The loaded table and its edited version, both as released."""
+    releases = Releases(scratch_path(spark, "holder-versions"))
+    old = releases.table(_valid_holders(H.validate_holders(_load_file(spark, source_dir))), "loaded")
+    return old, releases.table(H.apply_threshold_edits(old, _edits(spark, source_dir)), "edited")
+
+
+def release_daily_versions(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Release the loaded customer table, then a version for each day of threshold commands.
+
+    Returns the rows of all versions with their ``version_date``, null for the loaded table.
+    A repeated run adds only the days that are new.
+    """
+    use_utc(spark)
+    releases = Releases(os.path.join(output_dir, "holder_releases"))
+    edits = _edits(spark, source_dir).withColumn("day", F.to_date("issued_at"))
+    table = releases.table(_valid_holders(H.validate_holders(_load_file(spark, source_dir))), "loaded")
+    versions = table.withColumn("version_date", F.lit(None).cast("date"))
+    for day in [row.day for row in edits.select("day").distinct().orderBy("day").collect()]:  # a release for each day
+        table = releases.table(H.apply_threshold_edits(table, edits.where(F.col("day") == F.lit(day))), str(day))
+        versions = versions.unionByName(table.withColumn("version_date", F.lit(day)))
+    return versions
+
+
+def holder_daily_releases(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Release a version of the customer table for each day of threshold commands and report what each one changed."""
+    versions = release_daily_versions(spark, source_dir, output_dir or scratch_path(spark, "daily-releases"))
+    return H.threshold_changes(versions).select(
+        "version_date", "id", F.col("before.avg_credit_spend").alias("previous_spend"), "after.avg_credit_spend"
+    )
 
 
 def holder_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -32,17 +32,29 @@ from cardwatch.plans.monitor import (
 )
 from cardwatch.session import materialize, scratch_path
 from cardwatch.sinks import replace_partitions, write_table
+from cardwatch.sinks.releases import Releases
+
+
+def release_relations(spark: SparkSession, source_dir: str, output_dir: str) -> dict[str, str]:
+    """Run the batch monitor into a new release and let the relations' names lead to it."""
+    paths: dict[str, str] = {}
+    Releases(output_dir).release(
+        spark, "monitor", lambda folder: paths.update(run_monitor(spark, source_dir, folder, register=False))
+    )
+    register_relations(spark, paths)
+    return paths
 
 
 def relation_registry(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register the monitor's relations by name, replace one and drop a stale one.
 
+    The relations are released together: their names lead to the release before until
+    all of them are written.
+
     Returns one row per registered relation with the number of rows a
     reader sees through its name.
     """
-    out = output_dir or scratch_path(spark, "monitor")
-    paths = run_monitor(spark, source_dir, out, register=False)
-    register_relations(spark, paths)
+    paths = release_relations(spark, source_dir, output_dir or scratch_path(spark, "monitor"))
     # replace a relation: readers of the enriched stream by name now see refunds left out
     spark.table("enriched_transactions").where("amount >= 0").createOrReplaceTempView("enriched_transactions")
     # drop a relation: the account rule's alerts are no longer offered by name

@@ -11,10 +11,11 @@ shape a change-data-capture connector publishes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.json import json_object
+from cardwatch.operators.ordered import running_aggregates
 from cardwatch.schemas import CUSTOMER_ATTRIBUTES, HOLDER_LIMITS, HOLDER_TABLE
 
 HOLDER_COLUMNS = HOLDER_TABLE.fieldNames()
@@ -45,11 +46,6 @@ def validate_holders(load_file: DataFrame) -> DataFrame:
     return checked.select(*HOLDER_COLUMNS, rule.alias("rule"))
 
 
-def load_holders(load_file: DataFrame) -> DataFrame:
-    """The loaded customer table: one row per id that passes every rule."""
-    return validate_holders(load_file).where(F.col("rule").isNull()).select(*HOLDER_COLUMNS).distinct()
-
-
 def load_violations(load_file: DataFrame) -> DataFrame:
     """Load-file rows the typed table refuses, each with the first rule it breaks."""
     return validate_holders(load_file).where(F.col("rule").isNotNull())
@@ -93,6 +89,29 @@ def apply_threshold_edits(table: DataFrame, edits: DataFrame) -> DataFrame:
     return joined.select(*[spend.alias(c) if c == "avg_credit_spend" else F.col(c) for c in table.columns])
 
 
+def threshold_changes(versions: DataFrame, version: str = "version_date") -> DataFrame:
+    """Customers whose threshold differs from the version before, over dated versions of one table.
+
+    ``before`` and ``after`` are full row images.  A customer has one row in each version,
+    so its window is as long as there are versions.
+    """
+    image = F.struct(*HOLDER_COLUMNS)
+    before = F.lag(image).over(Window.partitionBy("id").orderBy(F.asc_nulls_first(version)))
+    compared = versions.select(version, "id", before.alias("before"), image.alias("after"))
+    changed = ~F.col("before.avg_credit_spend").eqNullSafe(F.col("after.avg_credit_spend"))
+    return compared.where(F.col(version).isNotNull() & changed)
+
+
+def deltas_by_name(edits: DataFrame) -> DataFrame:
+    """What all edits up to each time add to the thresholds of a first name: ``first_name, issued_at, added``.
+
+    Times are cut into days, so a name that most edits mention is summed in parallel.
+    """
+    usable = edits.where(F.col("first_name").isNotNull() & F.col("delta").isNotNull()).withColumn("day", F.to_date("issued_at"))
+    summed = running_aggregates(usable, ["first_name"], ["issued_at", "edit_id"], "day", sums={"added": "delta"})
+    return summed.groupBy("first_name", "issued_at").agg(F.max_by("added", "edit_id").alias("added"))
+
+
 def change_feed(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
     """Change events turning ``old`` into ``new``, with full before and after images.
 
