@@ -10,8 +10,9 @@ template's own marks inside a role or a text are escaped with a backslash, so
 every conversation can be read back exactly.  The loss mask covers the text of
 assistant turns alone.
 
-Defined results for odd input: a null text or role is empty; a null or broken
-record, or one of an unknown layout, gives one row with its fingerprint and null
+Defined results for odd input: a null text or role is empty, and a number there counts
+as its text; fields that no layout uses are ignored; a null or broken record, one of an
+unknown layout, or one whose conversation or position is no whole number gives one row with its fingerprint and null
 ``conv_id``, ``turn``, ``role`` and ``text``, and is not formatted; turns with the
 same number are ordered by role and text; an empty table gives an empty result.
 """
@@ -78,7 +79,13 @@ def field_paths(value: Any, path: str = "") -> set[str]:
     return below | ({path} if path else set())
 
 
+#: The fields that any layout uses; others, such as metadata, don't tell layouts apart.
+KNOWN_PATHS = set().union(*LAYOUTS)
+
+
 def fingerprint(paths) -> str:
+    """The hash of a record's known field paths."""
+    paths = KNOWN_PATHS.intersection(paths)
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
@@ -91,6 +98,15 @@ def _at(record: Any, path: str) -> Any:
     return record
 
 
+def _text(value: Any) -> str:
+    """A role or text; null is empty, and a number or an object counts as its JSON text."""
+    return value if isinstance(value, str) else "" if value is None else json.dumps(value, ensure_ascii=False)
+
+
+def _number(value: Any) -> bool:
+    return value is None or type(value) is int and -(2**63) <= value < 2**63
+
+
 def read_record(raw: str | None) -> list[tuple]:
     """The canonical turns of one JSON record, each with the record's fingerprint."""
     try:
@@ -99,16 +115,18 @@ def read_record(raw: str | None) -> list[tuple]:
         record = None
     found = fingerprint(field_paths(record))
     layout = BY_FINGERPRINT.get(found)
-    if layout is None:
+    first = _at(record, layout.turn) if layout and layout.turn else 0
+    conv_id = _at(record, layout.conv_id) if layout else None
+    if layout is None or not _number(conv_id) or not _number(first):
         return [(found, None, None, None, None)]
-    first = _at(record, layout.turn) if layout.turn else 0
     entries = record[layout.each] if layout.each else [record]
     turns = []
     for entry in entries:
         for role, text in layout.turns:
             role = _at(entry, role[1:]) if role.startswith("@") else role
             turn = None if first is None else first + len(turns)
-            turns.append((found, _at(record, layout.conv_id), turn, ROLES.get(role, role) or "", _at(entry, text) or ""))
+            role = _text(role)
+            turns.append((found, conv_id, turn, ROLES.get(role, role), _text(_at(entry, text))))
     return turns
 
 

@@ -10,10 +10,10 @@ The pieces come from halving the item again and again, and the budget with it,
 so that a half always stays within its budget where the whole does.  A hit is
 verified on ever larger parts, and a chance hit ends at the first, short one.
 
-Case and white space are normalised on both sides.  Defined results for odd
-input: null and empty texts hold no item; items of fewer than ``min_words``
-words carry no evidence of a leak and are not searched; repeated items are
-reported once each; an empty benchmark leaves every document clean.
+Case and white space are normalised on both sides.  Items of fewer than ``exact_words``
+words are too short for errors: they count only unchanged, as whole words.  Defined
+results for odd input: null and empty texts hold no item, and such items are in no text;
+repeated items are reported once each; an empty benchmark leaves every document clean.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ class Item(NamedTuple):
     item_id: int
     text: str
     budget: int
+    whole_words: bool = False
 
 
 def normalise(text: str | None) -> str:
@@ -120,12 +121,19 @@ def verify(piece: Part, end: int, text: str) -> tuple[int, int] | None:
     return found
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no letter or digit touches a stretch of the text."""
+    return not (start and text[start - 1].isalnum()) and not text[end : end + 1].isalnum()
+
+
 def find_items(text: str | None, items: list[Item], automaton: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """Items leaked into one text, as ``(item_id, distance, end)`` of the first stretch found for each."""
     text = normalise(text)
     leaked: dict[int, tuple[int, int]] = {}
     for last, same in automaton.iter(text):
         for piece in same:
+            if items[piece.item].whole_words and not stands_alone(text, last + 1 - len(piece.text), last + 1):
+                continue
             if piece.item not in leaked and (found := verify(piece, last + 1, text)):
                 leaked[piece.item] = found
     return [(items[k].item_id, *found) for k, found in sorted(leaked.items())]
@@ -142,17 +150,18 @@ def _match_column(shared):
     return column
 
 
-def _blocks(benchmark: DataFrame, item_id: str, text: str, error_rate: float, min_words: int, block_chars: int):
+def _blocks(benchmark: DataFrame, item_id: str, text: str, error_rate: float, exact_words: int, block_chars: int):
     """The benchmark in lists of at most ``block_chars`` characters (or one item), streamed through the driver."""
     block, size = [], 0
     for number, raw in benchmark.select(item_id, text).toLocalIterator():
         item = normalise(raw)
-        if len(item.split()) < min_words:
+        if not item:
             continue
+        short = len(item.split()) < exact_words
         if block and size + len(item) > block_chars:
             yield block
             block, size = [], 0
-        block.append((number, item, int(len(item) * error_rate)))
+        block.append((number, item, 0 if short else int(len(item) * error_rate), short))
         size += len(item)
     if block:
         yield block
@@ -165,7 +174,7 @@ def leaked_items(
     item_id: str = "item_id",
     item_text: str = "text",
     error_rate: float = 0.1,
-    min_words: int = 5,
+    exact_words: int = 5,
     block_chars: int = 1_000_000,
 ) -> DataFrame:
     """Search every document for every benchmark item.
@@ -177,6 +186,6 @@ def leaked_items(
     spark = docs.sparkSession
     ship_package(spark)
     leaks: Column = F.array().cast(MATCHES)
-    for block in _blocks(benchmark, item_id, item_text, error_rate, min_words, block_chars):
+    for block in _blocks(benchmark, item_id, item_text, error_rate, exact_words, block_chars):
         leaks = F.concat(leaks, _match_column(spark.sparkContext.broadcast(block))(F.col(text)))
     return docs.select(F.struct("*").alias("row"), leaks.alias("leaks"))

@@ -14,21 +14,16 @@ packed each; an empty table gives no rows.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.llm.tokens import encode, load_tokenizer
 from cardwatch.session import ship_package
 
-#: The split pattern that belongs to the byte-level rank files.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 PACKED = pa.schema(
     [
         ("input_ids", pa.binary()),
@@ -43,13 +38,6 @@ PACKED_DDL = (
 )
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    """A tokenizer from the contents of a rank file: a base64 token and its id on every line."""
-    table = {base64.b64decode(token): int(number) for token, number in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
-
-
 class OpenRows:
     """Rows by the room left in them, with a segment tree that finds the tightest fit."""
 
@@ -155,10 +143,10 @@ def pack_documents(
         waiting, size = [], 0
         for batch in batches:
             for number, value in zip(batch.column(0), batch.column(1)):
-                ids = encoding.encode_ordinary(value.as_py() or "")
-                if ids:
-                    ids.append(end)
-                    waiting.append((number.as_py(), np.array(ids, dtype=kind)))
+                ids = encode(encoding, value.as_py() or "")
+                if len(ids):
+                    ids = np.append(ids, end).astype(kind)
+                    waiting.append((number.as_py(), ids))
                     size += len(ids)
                 if size >= buffer_tokens:
                     yield pack(waiting, row_length, end)

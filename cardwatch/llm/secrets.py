@@ -75,23 +75,21 @@ def _by_rank(values: list) -> Column:
 
 
 def link_candidates(spans: DataFrame, scope: int) -> DataFrame:
-    """The weak candidates with a complementary part that starts at most ``scope`` characters away."""
+    """The weak candidates with a complementary part beside them that starts at most ``scope`` characters away.
+
+    Parts that overlap are one string and don't complete each other.  A cell is as long
+    as the scope, so it holds a bounded number of parts.
+    """
     classes = [kind[1] for kind in KINDS.values()]
     spans = spans.withColumns({"part": _by_rank(classes), "cell": F.floor(F.col("start") / scope)})
-    nearest = [f(F.when(F.col("part") == c, F.col("start"))).alias(f"{n}_{c}") for c in COMPLEMENTS for n, f in (("first", F.min), ("last", F.max))]
-    cells = spans.groupBy("row_id", "cell").agg(*nearest)
-    weak = spans.where(~_by_rank([kind[2] for kind in KINDS.values()])).withColumn("side", F.explode(F.array(*map(F.lit, (-1, 0, 1)))))
-    close = F.lit(False)
-    for part, others in COMPLEMENTS.items():
-        for other in others:
-            near = (
-                F.when(F.col("side") == -1, F.col(f"last_{other}") >= F.col("start") - scope)
-                .when(F.col("side") == 1, F.col(f"first_{other}") <= F.col("start") + scope)
-                .otherwise(F.col(f"first_{other}").isNotNull())
-            )
-            close = close | ((F.col("part") == part) & F.coalesce(near, F.lit(False)))
-    joined = weak.withColumn("cell", F.col("cell") + F.col("side")).join(cells, ["row_id", "cell"])
-    return joined.where(close).select("row_id", "rank", "start", "end").distinct()
+    parts = F.collect_list(F.struct("start", "end")).alias("parts")
+    cells = spans.groupBy("row_id", "cell", F.col("part").alias("other")).agg(parts)
+    others = F.create_map(*[x for part, names in COMPLEMENTS.items() for x in (F.lit(part), F.array(*map(F.lit, names)))])
+    weak = spans.where(~_by_rank([kind[2] for kind in KINDS.values()])).withColumn("other", F.explode(others[F.col("part")]))
+    weak = weak.withColumn("side", F.explode(F.array(*map(F.lit, (-1, 0, 1))))).withColumn("cell", F.col("cell") + F.col("side"))
+    beside = lambda p: ((p.end <= F.col("start")) | (p.start >= F.col("end"))) & (F.abs(p.start - F.col("start")) <= scope)
+    joined = weak.join(cells, ["row_id", "cell", "other"]).where(F.exists("parts", beside))
+    return joined.select("row_id", "rank", "start", "end").distinct()
 
 
 def find_secrets(docs: DataFrame, text: str = "text", scope: int = 200, keep: list[str] | None = None) -> DataFrame:

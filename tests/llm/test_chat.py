@@ -35,6 +35,18 @@ def test_unknown_records_are_reported_not_formatted(spark):
     assert chat.read_back(chat.format_turns(chat.canonical_turns(frame.limit(0)))).count() == 0
 
 
+def test_records_with_values_of_other_types(spark):
+    records = [
+        {"id": 1, "instruction": "2 + 3?", "output": 5, "meta": {"source": "x", "tags": ["a"]}},
+        {"id": "abc_0", "prompt": "hi", "response": "yo"}, {"id": 1, "position": "first", "prompt": "hi"}, {"id": 2**70, "position": 0, "prompt": "hi"},
+        {"id": 2, "messages": [{"role": ["user"], "content": {"type": "text"}}]},
+    ]
+    turns = chat.canonical_turns(spark.createDataFrame([(json.dumps(r),) for r in records], "record string")).collect()
+    assert [t[1:] for t in turns] == [
+        (1, 0, "user", "2 + 3?"), (1, 1, "assistant", "5"), *[(None,) * 4] * 3, (2, 0, '["user"]', '{"type": "text"}'),
+    ]
+
+
 def test_conversations_read_back_exactly(spark):
     rows = [(c, t, ["user", "assistant", "a:b", None][(c + t) % 4], (TRAPS + [None])[(c * 3 + t) % 8]) for c in range(9) for t in range(8)]
     record = [(json.dumps(dict(zip(("conv_id", "turn", "role", "text"), r))),) for r in rows + rows[:2]]

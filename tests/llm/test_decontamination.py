@@ -49,6 +49,27 @@ def test_every_item_within_its_budget_is_found(spark):
     assert not any(r.leaks for r in found if r.row.doc_id is not None and 50 <= r.row.doc_id < 60)
 
 
+def test_all_leaks_match_a_plain_search(spark):
+    choice = random.Random(8)
+    words = ["ka", "lo", "mi", "nu", "pe", "7"]
+    line = lambda low, high: " ".join(choice.choices(words, k=choice.randint(low, high)))
+    items = [(k, line(1, 4) if k % 2 else line(5, 9)) for k in range(30)] + [(30, "Paris."), (31, None)]
+    docs = [(k, line(5, 60)) for k in range(25)] + [(25, "in paris. Or"), (26, "comparis."), (27, "kalo mi"), (28, "Ka, LO\n mi")]
+    found = d.leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    for row in found.collect():
+        text, want = d.normalise(row.row.text), set()
+        for k, item in items:
+            item = d.normalise(item)
+            if len(item.split()) >= 5:
+                if plain_distance(item, text)[0] <= len(item) // 10:
+                    want.add(k)
+            elif item:
+                starts = [s for s in range(len(text)) if text.startswith(item, s)]
+                if any(not text[s - 1 : s].isalnum() and not text[s + len(item) : s + len(item) + 1].isalnum() for s in starts):
+                    want.add(k)
+        assert {leak.item_id for leak in row.leaks} == want, row
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame(odd_documents(), SCHEMA), spark.createDataFrame([], "item_id long, text string")
     assert [r.leaks for r in d.leaked_items(docs, items).collect()] == [[]] * len(odd_documents())

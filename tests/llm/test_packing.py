@@ -51,6 +51,13 @@ def test_documents_are_restored_from_their_rows(spark):
     assert texts == {r[0]: r[1] for r in rows if r[1]}
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizers that TOKENIZER_DIR names")
+def test_a_long_run_of_spaces_is_packed(spark):
+    text = " " * 2_000_000 + "word"
+    packed = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), TOKENIZER).collect()
+    assert sum(r.cu_seqlens[-1] for r in packed) == 2_000_001
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizers that TOKENIZER_DIR names")
 def test_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), TOKENIZER).count() == 0
