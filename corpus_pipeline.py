@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.llm import decontamination, mixing, packing, quality_rules, queries, simhash
+from cardwatch.llm.common import words
 from cardwatch.session import materialize
 from cardwatch.sources import read_table
 
@@ -27,8 +28,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that hold no benchmark item."""
-    found = decontamination.leaked_items(docs, read_table(spark, sf_dir, "benchmark"))
+    """Keep documents that hold no benchmark item of five words or more.
+
+    Shorter items, such as a name that answers a question, occur in many documents that never saw the benchmark.
+    """
+    items = read_table(spark, sf_dir, "benchmark").where(F.size(words(F.col("text"))) >= 5)
+    found = decontamination.leaked_items(docs, items)
     return found.where(F.size("leaks") == 0).select("row.*")
 
 
