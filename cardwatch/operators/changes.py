@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.json import get_field, is_json_null, is_object, parse_json
-from cardwatch.operators.decode import classify_changes, key_id
+from cardwatch.operators.decode import classify_changes, key_id, with_fields
 from cardwatch.schemas import CUSTOMER_ATTRIBUTES, CUSTOMER_TOPIC, RECORD_FRAME
 
 
@@ -191,3 +191,24 @@ def route_tables(records: DataFrame, prefix: str, include: list[str]) -> DataFra
     return routed.select(
         "key", "value", F.concat_ws(".", F.lit(prefix), F.col("_table")).alias("topic"), "partition", "offset", "timestamp"
     )
+
+
+def split_captured(records: DataFrame) -> DataFrame:
+    """Change records of any captured table with their row: ``usable``, ``gone`` and ``row_image``.
+
+    A null value or a null ``after`` means that the row is gone.  A record that is no JSON
+    object, or whose ``after`` is missing or no object, is not usable.
+    """
+    after = F.col("_fields.after")
+    gone = F.col("value").isNull() | F.coalesce(F.is_variant_null(after), F.lit(False))
+    return with_fields(records, ["after"]).select(
+        *records.columns, (gone | is_object(after)).alias("usable"), gone.alias("gone"), F.to_json(after).alias("row_image")
+    )
+
+
+def current_rows(split: DataFrame) -> DataFrame:
+    """The current rows of every captured table, from :func:`split_captured`: the highest offset of a key decides."""
+    latest = split.where("usable").groupBy("topic", "key").agg(F.max_by(F.struct("gone", "row_image"), "offset").alias("last"))
+    return latest.where("not last.gone").select(
+        F.col("topic").alias("table_name"), F.col("key").cast("string").alias("row_key"), "last.row_image"
+    )

@@ -82,7 +82,20 @@ def with_fields(records: DataFrame, names: Iterable[str]) -> DataFrame:
     return once(parsed, _fields=F.when(is_complete(marked, value), object_fields(marked, names, PAYLOAD)))
 
 
-def classify_transactions(records: DataFrame, lenient: bool = False) -> DataFrame:
+#: Amounts of this size or more are no payments.
+AMOUNT_LIMIT = 10**15
+
+
+def exact_amount(written: Column) -> list[Column]:
+    """``cents``, the amount as written, rounded to two decimals half away from zero, and whether it is ``in_range``."""
+    size = F.abs(F.try_variant_get(written, "$", "decimal(38,18)"))
+    return [
+        F.try_variant_get(written, "$", "decimal(38,2)").alias("cents"),
+        F.coalesce(size < F.lit(AMOUNT_LIMIT), F.lit(False)).alias("in_range"),
+    ]
+
+
+def classify_transactions(records: DataFrame, lenient: bool = False, exact: bool = False) -> DataFrame:
     """Decode transaction records; ``reason`` is null for accepted ones.
 
     Records with a null value are neither accepted nor rejected and are
@@ -90,7 +103,8 @@ def classify_transactions(records: DataFrame, lenient: bool = False) -> DataFram
     wrong type, then a missing ``userid``, then a transaction time that is
     not exactly ``yyyy-MM-dd HH:mm:ss``.  ``timestamp`` (record time) is
     kept for log-order computations.  A ``lenient`` reading also accepts field
-    names in any case and numbers sent as text.
+    names in any case and numbers sent as text; an ``exact`` one adds the columns of
+    :func:`exact_amount`.
     """
     records = records.where(F.col("value").isNotNull())
     if lenient:
@@ -109,6 +123,7 @@ def classify_transactions(records: DataFrame, lenient: bool = False) -> DataFram
         F.col("value").cast("string").alias("payload"),
         ok.alias("_well_formed"),
         *[c.alias(name) for name, c in values.items()],
+        *(exact_amount(F.col("_fields.amount")) if exact else []),
     )
     parsed = parsed.withColumn("event_time", parse_event_time(F.col("transaction_timestamp")))
     reason = (

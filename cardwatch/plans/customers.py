@@ -11,10 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.operators.changes import compact_log, live_keys, route_tables, upsert_table
+from cardwatch.operators.changes import compact_log, current_rows, live_keys, route_tables, split_captured, upsert_table
 from cardwatch.plans.monitor import change_records
-from cardwatch.session import scratch_path, use_utc
-from cardwatch.sinks import publish
+from cardwatch.schemas import HOLDER_LIMITS, HOLDER_TABLE
+from cardwatch.session import materialize, scratch_path, use_utc
+from cardwatch.sinks import publish, replace_present
 from cardwatch.sinks.releases import Releases
 from cardwatch.sources import read_table
 from cardwatch.sources import holders as H
@@ -168,3 +169,31 @@ def cdc_table_routing(
 ) -> DataFrame:
     """Change records of the listed tables, each named ``prefix.schema.table``."""
     return route_tables(change_records(spark, source_dir), prefix, include or ["public.cardholders"])
+
+
+def captured_table_mirror(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, tables: list[str] | None = None
+) -> DataFrame:
+    """Mirror every captured table: its log, its current rows, and the records passed over, each in a folder of its own.
+
+    With ``tables`` (log topics) only these are read, and only their folders replaced.  New
+    tables and columns need no change here.
+    """
+    output_dir = output_dir or scratch_path(spark, "mirror")
+    records = change_records(spark, source_dir)
+    if tables is not None:
+        records = records.where(F.col("topic").isin(tables))
+    split = materialize(split_captured(records).withColumn("table_name", F.col("topic")), "captured-changes")
+    replace_present(split.drop("usable", "gone", "row_image"), os.path.join(output_dir, "logs"), "table_name")
+    passed_over = split.where("not usable").drop("usable", "gone", "row_image")
+    replace_present(passed_over, os.path.join(output_dir, "rejects"), "table_name")
+    rows = materialize(current_rows(split), "current-rows")
+    replace_present(rows, os.path.join(output_dir, "rows"), "table_name")
+    return rows
+
+
+def create_holder_table(spark: SparkSession, name: str, path: str) -> None:
+    """Create the typed customer table in the catalog, which itself refuses values that are too long."""
+    kinds = {field.name: field.dataType.simpleString() for field in HOLDER_TABLE} | {c: f"VARCHAR({n})" for c, n in HOLDER_LIMITS.items()}
+    columns = ", ".join(f"{column} {kind}" for column, kind in kinds.items())
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{path}'")

@@ -44,6 +44,11 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: list[str],
         rows.write.mode("overwrite").format(fmt).save(os.path.join(path, f"{column}={value}"))
 
 
+def replace_present(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` in one folder for each value of ``column``; folders of other values stay untouched."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> str:
     """Write one micro-batch's output to ``root/batch_id=<n>``, replacing a retried attempt."""
     path = os.path.join(root, f"batch_id={batch_id}")
