@@ -1,17 +1,22 @@
-"""Removal of repeated passages by winnowing.
+"""Removal of repeated passages by winnowing over line hashes.
 
 A passage of at least ``min_words`` words that already occurred in an earlier
 document is deleted, wherever its lines begin and end; its first occurrence stays.
 A passage repeated within one document goes if a whole line lies in it, so a single
 line of recurring words stays as it is.
 
-All stretches of ``min_words`` words are windows.  The smallest hash of the
-half-length word groups in a window is its fingerprint, which neighbouring windows
-mostly share.  Equal windows have equal fingerprints, so windows whose fingerprint
-occurs in one document only are dropped from the search at once.  The others are
-compared with the first occurrence of the same words only, never with all others.
-Repeated windows that touch are one passage, which so extends word by word to where
-the texts differ.
+1. Each line is hashed, long lines in pieces.  A line is cut after words chosen by
+   their own hash, so the same words make the same pieces in any surroundings.
+2. Of every few neighbouring runs of pieces the one with the smallest hash is a
+   fingerprint.  Each passage with enough pieces so has one, in all its copies.
+3. Each fingerprint is joined to the place where it occurred first.  Fingerprints of
+   one document that lie equally far from their first places form one match.
+4. Matches are extended both ways, word by word, to where the texts differ.
+
+Work grows with the number of pieces; only documents that share a fingerprint are
+compared word by word, each with the first places of its fingerprints.  A passage is
+missed if it has too few cuts, or if all its fingerprints occurred first in shorter
+matches.  With ``min_words`` below 26 every word is a piece, and none lacks cuts.
 
 A deleted passage goes with the white space after it; if it began inside a line
 and held a line break, one line break stays.
@@ -25,7 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.llm.common import SPACE, words
@@ -34,6 +39,15 @@ from cardwatch.session import materialize
 #: Where a word begins after white space: cuts a text into words with the white space after them.
 WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 
+#: The white space within lines.
+BLANK = r"[\x20\x09\x0B-\x0D]"
+
+#: The type of a list of passages, by their first and last word.
+PASSAGES = "array<struct<first: int, last: int>>"
+
+#: Of so many neighbouring runs of pieces, the one with the smallest hash is a fingerprint.
+WINNOWED = 3
+
 
 def _slide(df: DataFrame, column: str, width: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
     """Replace each entry of an array by ``width`` entries from it on, combined.
@@ -49,74 +63,86 @@ def _slide(df: DataFrame, column: str, width: int, combine: Callable[[Column, Co
     return df
 
 
-def _hashes(text: Column) -> Column:
-    return F.transform(words(text), lambda word: F.xxhash64(word))
+def _is_least(value: Column, k: Column) -> Column:
+    """Whether entry ``k`` of ``hashes`` is the smallest of any ``WINNOWED`` neighbours that hold it."""
+    def no_more_than(*steps: int) -> Column:
+        return F.coalesce(value <= F.least(*[F.get("hashes", k + step) for step in steps], value), F.lit(True))
 
-
-def _both(a: Column, b: Column) -> Column:
-    return F.xxhash64(a, b)
+    return no_more_than(-2, -1) | no_more_than(-1, 1) | no_more_than(1, 2)
 
 
 def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
-    """Runs of neighbouring windows with the same fingerprint.
+    """The ``fingerprint`` hashes of all texts, each with the number of its first word, ``place``."""
+    piece_words = max(1, min_words // 13)
+    run = 3 if piece_words > 1 else max(1, min_words - WINNOWED + 1)
+    # line breaks stay at the end of the word before them
+    marked = F.split(F.replace(F.coalesce("text", F.lit("")), F.lit("\n"), F.lit("\n ")), BLANK + "+")
+    df = texts.select("row_id", "unnamed", "id", F.array_remove(F.array_remove(marked, ""), "\n").alias("words"))
+    cut = F.transform("words", lambda w, k: F.when(F.endswith(w, F.lit("\n")) | (F.xxhash64(w) % piece_words == 0), k + 1))
+    df = df.withColumn("cuts", F.array_compact(cut))
+    df = df.withColumn("starts", F.filter(F.concat(F.array(F.lit(0)), "cuts"), lambda k: k < F.size("words")))
+    piece = F.zip_with("starts", "cuts", lambda a, b: F.xxhash64(
+        F.rtrim(F.array_join(F.slice("words", a + 1, F.coalesce(b, F.size("words")) - a), " "), F.lit("\n"))
+    ))
+    # runs that reach past the end of a text hold zeros, so texts of few pieces have some too
+    df = df.select("row_id", "unnamed", "id", "starts", F.concat(piece, F.array_repeat(F.lit(0).cast("long"), run - 1)).alias("hashes"))
+    df = _slide(df, "hashes", run, lambda a, b: F.xxhash64(a, b))
+    chosen = F.zip_with("hashes", "starts", lambda h, place: F.struct(h.alias("fingerprint"), place.alias("place")))
+    if min_words >= WINNOWED:
+        chosen = F.filter(chosen, lambda c, k: _is_least(c.fingerprint, k))
+    return df.select("row_id", "unnamed", "id", F.inline(chosen))
+
+
+def _matches(texts: DataFrame, min_words: int) -> DataFrame:
+    """Documents that share fingerprints with an earlier place.
 
-    Columns: ``row_id``, ``fingerprint``, the first window ``start``, the window ``stop``
-    after the last, and ``recurs``: whether the document repeats words of its own.
+    Columns: ``row_id``, the earlier document ``first_row``, how many words later the
+    match lies, ``shift``, and the places of its outermost fingerprints, ``low`` and ``high``.
     """
-    group = (min_words + 1) // 2
-    df = _slide(texts.select("row_id", _hashes(F.col("text")).alias("hashes")), "hashes", group, _both)
-    df = df.withColumns({"recurs": F.size(F.array_distinct("hashes")) < F.size("hashes"), "least": F.col("hashes")}).drop("hashes")
-    df = _slide(df, "least", min_words - group + 1, lambda a, b: F.least(a, b))
-    start = F.transform("least", lambda h, k: F.when(
-        (k == 0) | (h != F.get("least", k - 1)), F.struct(h.alias("fingerprint"), k.alias("start"))
-    ))
-    df = df.select("row_id", "recurs", F.size("least").alias("n"), F.array_compact(start).alias("starts"))
-    runs = F.zip_with("starts", F.slice("starts", 2, F.size("starts")), lambda a, b: F.struct(
-        a.fingerprint.alias("fingerprint"), a.start.alias("start"), F.coalesce(b.start, F.col("n")).alias("stop")
-    ))
-    return df.select("row_id", "recurs", F.inline(runs))
-
-
-def _repeated_windows(texts: DataFrame, min_words: int) -> DataFrame:
-    """First words of the windows that occurred earlier, by ``row_id``: all ``repeated`` ones, and those from ``elsewhere``."""
-    runs = materialize(_fingerprints(texts, min_words), "window-fingerprints")
-    shared = materialize(
-        runs.groupBy("fingerprint")
-        .agg(F.min("row_id").alias("earliest"), F.max("row_id").alias("latest"))
-        .where(F.col("earliest") != F.col("latest"))
-        .select("fingerprint"),
-        "shared-fingerprints",
-    )
-    searched = runs.where("recurs").unionByName(runs.where("not recurs").join(shared, "fingerprint", "left_semi"))
-    searched = searched.groupBy("row_id").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
-    df = texts.join(materialize(searched, "searched-windows"), "row_id").withColumn("hashes", _hashes(F.col("text")))
-    df = _slide(df.drop("text"), "hashes", min_words, _both)
-    windows = F.flatten(F.transform("runs", lambda r: F.transform(
-        F.slice("hashes", r.start + 1, r.stop - r.start), lambda h, k: F.struct(h.alias("content"), (r.start + k).alias("first"))
-    )))
-    windows = materialize(df.select("unnamed", "id", "row_id", F.inline(windows)), "matched-windows")
-    place = F.struct("unnamed", "id", "row_id", "first")
-    firsts = materialize(
-        windows.groupBy("content")
-        .agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .drop("n"),
-        "first-windows",
+    prints = materialize(_fingerprints(texts, min_words), "line-fingerprints")
+    shared = prints.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("fingerprint")
+    prints = materialize(prints.join(materialize(shared, "shared-fingerprints"), "fingerprint", "left_semi"), "shared-places")
+    place = F.struct("unnamed", "id", "row_id", "place")
+    firsts = materialize(prints.groupBy("fingerprint").agg(F.min(place).alias("first")), "first-places")
+    later = prints.join(firsts, "fingerprint").where(place != F.col("first"))
+    shift = F.col("place") - F.col("first.place")
+    matches = later.groupBy("row_id", F.col("first.row_id").alias("first_row"), shift.alias("shift"))
+    return materialize(matches.agg(F.min("place").alias("low"), F.max("place").alias("high")), "matches")
+
+
+def _equal_stretches(texts: DataFrame, min_words: int) -> DataFrame:
+    """The stretches of words, ``first`` to ``last``, in which a document equals an earlier place."""
+    matches = _matches(texts, min_words)
+    rows = matches.select("row_id").union(matches.select("first_row")).distinct()
+    hashed = F.transform(words(F.col("text")), lambda word: F.xxhash64(word))
+    hashes = materialize(texts.join(rows, "row_id", "left_semi").select("row_id", hashed.alias("hashes")), "compared-words")
+    # farther on, a passage has other fingerprints
+    reach = 4 * min_words
+    start = F.greatest(F.lit(0), "shift", F.col("low") - reach)
+    own = matches.join(hashes, "row_id").select(
+        "row_id", "first_row", "shift", start.alias("start"), F.slice("hashes", start + 1, F.col("high") + reach - start).alias("own")
     )
-    later = windows.join(firsts, "content").where(place != F.col("earliest"))
-    elsewhere = F.when(F.col("earliest.row_id") != F.col("row_id"), F.col("first"))
-    return later.groupBy("row_id").agg(
-        F.sort_array(F.collect_list("first")).alias("repeated"), F.sort_array(F.collect_list(elsewhere)).alias("elsewhere")
+    earlier = hashes.select(F.col("row_id").alias("first_row"), F.col("hashes").alias("earlier"))
+    compared = F.zip_with(
+        "own", F.slice("earlier", F.col("start") - F.col("shift") + 1, F.size("own")), lambda a, b: F.coalesce(a == b, F.lit(False))
     )
+    df = own.join(earlier, "first_row").select("row_id", "first_row", "start", compared.alias("equal"))
+    differs = F.array_compact(F.transform("equal", lambda same, k: F.when(~same, k)))
+    df = df.withColumn("ends", F.concat(F.array(F.lit(-1)), differs, F.array(F.size("equal"))))
+    stretches = F.zip_with("ends", F.slice("ends", 2, F.size("ends")), lambda a, b: F.when(
+        b - a > min_words, F.struct((F.col("start") + a + 1).alias("first"), (F.col("start") + b - 1).alias("last"))
+    ))
+    return df.select("row_id", (F.col("first_row") != F.col("row_id")).alias("elsewhere"), F.inline(F.array_compact(stretches)))
 
 
-def _passages(starts: str, min_words: int) -> Column:
-    """Join overlapping and adjacent windows, given by their sorted first words, into ranges of words."""
-    first = F.transform(starts, lambda x, k: F.when((k == 0) | (x - F.get(starts, k - 1) > min_words), x))
-    last = F.transform(starts, lambda x, k: F.when(
-        (k == F.size(starts) - 1) | (F.get(starts, k + 1) - x > min_words), x + min_words - 1
-    ))
-    return F.zip_with(F.array_compact(first), F.array_compact(last), lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+def _joined(stretches: DataFrame, name: str) -> DataFrame:
+    """Each document's stretches as one sorted array, those that overlap or touch joined."""
+    by_place = Window.partitionBy("row_id").orderBy("first", "last")
+    reached = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    df = stretches.withColumn("new", F.coalesce(F.col("first") > reached + 1, F.lit(True)).cast("int"))
+    df = df.withColumn("passage", F.sum("new").over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
+    df = df.groupBy("row_id", "passage").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return df.groupBy("row_id").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias(name))
 
 
 def _breaks(first: Column, last: Column) -> Column:
@@ -162,9 +188,9 @@ def remove_repeated_lines(
     )
     ident, source = F.col(f"row.`{doc_id}`"), F.col(f"row.`{text}`")
     texts = numbered.select("row_id", ident.isNull().alias("unnamed"), ident.alias("id"), source.alias("text"))
-    found = _repeated_windows(texts, min_words).select(
-        "row_id", _passages("repeated", min_words).alias("repeated"), _passages("elsewhere", min_words).alias("elsewhere")
-    )
+    stretches = materialize(_equal_stretches(texts, min_words).distinct(), "equal-stretches")
+    found = _joined(stretches, "repeated").join(_joined(stretches.where("elsewhere"), "elsewhere"), "row_id", "left")
+    found = found.withColumn("elsewhere", F.coalesce("elsewhere", F.array().cast(PASSAGES)))
     result = numbered.join(materialize(found, "repeated-passages"), "row_id", "left")
     # each word with the white space after it
     pieces = F.split(F.regexp_replace(source, f"^{SPACE}+", ""), WORD_START)
@@ -174,5 +200,4 @@ def remove_repeated_lines(
     )))
     result = result.withColumn("removed", F.when(F.col("repeated") == F.col("elsewhere"), F.col("repeated")).otherwise(removed))
     clean = F.when(F.size("removed") > 0, _remaining(source)).otherwise(source)
-    nothing = F.array().cast("array<struct<first: int, last: int>>")
-    return result.select("row", F.coalesce("removed", nothing).alias("removed"), clean.alias("clean_text"))
+    return result.select("row", F.coalesce("removed", F.array().cast(PASSAGES)).alias("removed"), clean.alias("clean_text"))
