@@ -16,7 +16,7 @@ line of recurring words stays as it is.
 Work grows with the number of pieces; only documents that share a fingerprint are
 compared word by word, each with the first places of its fingerprints.  A passage is
 missed if it has too few cuts, or if all its fingerprints occurred first in shorter
-matches.  With ``min_words`` below 26 every word is a piece, and none lacks cuts.
+matches; both happen mostly to runs of a single repeated word.  With ``min_words`` below 24 every word is a piece, and none lacks cuts.
 
 A deleted passage goes with the white space after it; if it began inside a line
 and held a line break, one line break stays.
@@ -73,7 +73,7 @@ def _is_least(value: Column, k: Column) -> Column:
 
 def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
     """The ``fingerprint`` hashes of all texts, each with the number of its first word, ``place``."""
-    piece_words = max(1, min_words // 13)
+    piece_words = max(1, min_words // 12)
     run = 3 if piece_words > 1 else max(1, min_words - WINNOWED + 1)
     # line breaks stay at the end of the word before them
     marked = F.split(F.replace(F.coalesce("text", F.lit("")), F.lit("\n"), F.lit("\n ")), BLANK + "+")
