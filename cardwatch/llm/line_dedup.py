@@ -16,7 +16,8 @@ line of recurring words stays as it is.
 Work grows with the number of pieces; only documents that share a fingerprint are
 compared word by word, each with the first places of its fingerprints.  A passage is
 missed if it has too few cuts, or if all its fingerprints occurred first in shorter
-matches; both happen mostly to runs of a single repeated word.  With ``min_words`` below 24 every word is a piece, and none lacks cuts.
+matches; both happen mostly to runs of a single repeated word.  With ``min_words``
+below 26 every word is a piece, and none lacks cuts.
 
 A deleted passage goes with the white space after it; if it began inside a line
 and held a line break, one line break stays.
@@ -73,8 +74,8 @@ def _is_least(value: Column, k: Column) -> Column:
 
 def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
     """The ``fingerprint`` hashes of all texts, each with the number of its first word, ``place``."""
-    piece_words = max(1, min_words // 12)
-    run = 3 if piece_words > 1 else max(1, min_words - WINNOWED + 1)
+    piece_words = max(1, (min_words - 10) // 8)
+    run = 4 if piece_words > 1 else max(1, min_words - WINNOWED + 1)
     # line breaks stay at the end of the word before them
     marked = F.split(F.replace(F.coalesce("text", F.lit("")), F.lit("\n"), F.lit("\n ")), BLANK + "+")
     df = texts.select("row_id", "unnamed", "id", F.array_remove(F.array_remove(marked, ""), "\n").alias("words"))
@@ -84,10 +85,12 @@ def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
     piece = F.zip_with("starts", "cuts", lambda a, b: F.xxhash64(
         F.rtrim(F.array_join(F.slice("words", a + 1, F.coalesce(b, F.size("words")) - a), " "), F.lit("\n"))
     ))
-    # runs that reach past the end of a text hold zeros, so texts of few pieces have some too
-    df = df.select("row_id", "unnamed", "id", "starts", F.concat(piece, F.array_repeat(F.lit(0).cast("long"), run - 1)).alias("hashes"))
+    # a text of few pieces is one run, filled up with zeros
+    missing = F.when(F.size("starts") > 0, F.greatest(run - F.size("starts"), F.lit(0))).otherwise(0)
+    hashes = F.concat(piece, F.array_repeat(F.lit(0).cast("long"), missing))
+    df = df.select("row_id", "unnamed", "id", "starts", hashes.alias("hashes"))
     df = _slide(df, "hashes", run, lambda a, b: F.xxhash64(a, b))
-    chosen = F.zip_with("hashes", "starts", lambda h, place: F.struct(h.alias("fingerprint"), place.alias("place")))
+    chosen = F.zip_with("hashes", F.slice("starts", 1, F.size("hashes")), lambda h, place: F.struct(h.alias("fingerprint"), place.alias("place")))
     if min_words >= WINNOWED:
         chosen = F.filter(chosen, lambda c, k: _is_least(c.fingerprint, k))
     return df.select("row_id", "unnamed", "id", F.inline(chosen))
@@ -101,7 +104,8 @@ def _matches(texts: DataFrame, min_words: int) -> DataFrame:
     """
     prints = materialize(_fingerprints(texts, min_words), "line-fingerprints")
     shared = prints.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("fingerprint")
-    prints = materialize(prints.join(materialize(shared, "shared-fingerprints"), "fingerprint", "left_semi"), "shared-places")
+    shared = materialize(shared, "shared-fingerprints")
+    prints = materialize(prints.join(shared, "fingerprint", "left_semi"), "shared-places")
     place = F.struct("unnamed", "id", "row_id", "place")
     firsts = materialize(prints.groupBy("fingerprint").agg(F.min(place).alias("first")), "first-places")
     later = prints.join(firsts, "fingerprint").where(place != F.col("first"))
@@ -117,15 +121,13 @@ def _equal_stretches(texts: DataFrame, min_words: int) -> DataFrame:
     hashed = F.transform(words(F.col("text")), lambda word: F.xxhash64(word))
     hashes = materialize(texts.join(rows, "row_id", "left_semi").select("row_id", hashed.alias("hashes")), "compared-words")
     # farther on, a passage has other fingerprints
-    reach = 4 * min_words
+    reach = 2 * min_words
     start = F.greatest(F.lit(0), "shift", F.col("low") - reach)
-    own = matches.join(hashes, "row_id").select(
-        "row_id", "first_row", "shift", start.alias("start"), F.slice("hashes", start + 1, F.col("high") + reach - start).alias("own")
-    )
+    around = F.slice("hashes", start + 1, F.col("high") + reach - start)
+    own = matches.join(hashes, "row_id").select("row_id", "first_row", "shift", start.alias("start"), around.alias("own"))
     earlier = hashes.select(F.col("row_id").alias("first_row"), F.col("hashes").alias("earlier"))
-    compared = F.zip_with(
-        "own", F.slice("earlier", F.col("start") - F.col("shift") + 1, F.size("own")), lambda a, b: F.coalesce(a == b, F.lit(False))
-    )
+    opposite = F.slice("earlier", F.col("start") - F.col("shift") + 1, F.size("own"))
+    compared = F.zip_with("own", opposite, lambda a, b: F.coalesce(a == b, F.lit(False)))
     df = own.join(earlier, "first_row").select("row_id", "first_row", "start", compared.alias("equal"))
     differs = F.array_compact(F.transform("equal", lambda same, k: F.when(~same, k)))
     df = df.withColumn("ends", F.concat(F.array(F.lit(-1)), differs, F.array(F.size("equal"))))
