@@ -67,7 +67,7 @@ def _slide(df: DataFrame, column: str, width: int, combine: Callable[[Column, Co
 def _is_least(value: Column, k: Column) -> Column:
     """Whether entry ``k`` of ``hashes`` is the smallest of any ``WINNOWED`` neighbours that hold it."""
     def no_more_than(*steps: int) -> Column:
-        return F.coalesce(value <= F.least(*[F.get("hashes", k + step) for step in steps], value), F.lit(True))
+        return value == F.least(value, *[F.get("hashes", k + step) for step in steps])
 
     return no_more_than(-2, -1) | no_more_than(-1, 1) | no_more_than(1, 2)
 
@@ -81,13 +81,12 @@ def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
     df = texts.select("row_id", "unnamed", "id", F.array_remove(F.array_remove(marked, ""), "\n").alias("words"))
     cut = F.transform("words", lambda w, k: F.when(F.endswith(w, F.lit("\n")) | (F.xxhash64(w) % piece_words == 0), k + 1))
     df = df.withColumn("cuts", F.array_compact(cut))
-    df = df.withColumn("starts", F.filter(F.concat(F.array(F.lit(0)), "cuts"), lambda k: k < F.size("words")))
+    df = df.where(F.size("words") > 0).withColumn("starts", F.concat(F.array(F.lit(0)), "cuts"))
     piece = F.zip_with("starts", "cuts", lambda a, b: F.xxhash64(
         F.rtrim(F.array_join(F.slice("words", a + 1, F.coalesce(b, F.size("words")) - a), " "), F.lit("\n"))
     ))
     # a text of few pieces is one run, filled up with zeros
-    missing = F.when(F.size("starts") > 0, F.greatest(run - F.size("starts"), F.lit(0))).otherwise(0)
-    hashes = F.concat(piece, F.array_repeat(F.lit(0).cast("long"), missing))
+    hashes = F.concat(piece, F.array_repeat(F.lit(0).cast("long"), F.greatest(run - F.size("starts"), F.lit(0))))
     df = df.select("row_id", "unnamed", "id", "starts", hashes.alias("hashes"))
     df = _slide(df, "hashes", run, lambda a, b: F.xxhash64(a, b))
     chosen = F.zip_with("hashes", F.slice("starts", 1, F.size("hashes")), lambda h, place: F.struct(h.alias("fingerprint"), place.alias("place")))
@@ -117,8 +116,9 @@ def _matches(texts: DataFrame, min_words: int) -> DataFrame:
 def _equal_stretches(texts: DataFrame, min_words: int) -> DataFrame:
     """The stretches of words, ``first`` to ``last``, in which a document equals an earlier place."""
     matches = _matches(texts, min_words)
-    rows = matches.select("row_id").union(matches.select("first_row")).distinct()
-    hashed = F.transform(words(F.col("text")), lambda word: F.xxhash64(word))
+    rows = materialize(matches.select("row_id").union(matches.select("first_row")).distinct(), "compared-rows")
+    # short hashes: one passage in billions may end a word late
+    hashed = F.transform(words(F.col("text")), lambda word: F.hash(word))
     hashes = materialize(texts.join(rows, "row_id", "left_semi").select("row_id", hashed.alias("hashes")), "compared-words")
     # farther on, a passage has other fingerprints
     reach = 2 * min_words
