@@ -3,8 +3,8 @@
 * :func:`enrich_asof` - each transaction sees the customer version in force
   at its event time (the temporal stream-table join of the monitor);
 * :func:`enrich_current` - each transaction sees today's customer row (a
-  plain equi-join; Spark picks broadcast or sort-merge at run time and
-  splits skewed partitions when adaptive execution is on).
+  plain sort-merge join, whose skewed partitions Spark splits when adaptive
+  execution is on).
 """
 
 from __future__ import annotations
@@ -49,8 +49,12 @@ def matched(asof: DataFrame) -> DataFrame:
 
 
 def enrich_current(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every transaction whose customer exists in ``customers``, with that row attached."""
-    joined = transactions.join(customers, transactions["userid"] == customers["customer_id"], "inner")
+    """Every transaction whose customer exists in ``customers``, with that row attached.
+
+    A table folded from a log looks far smaller to Spark than it is, so the join is
+    told not to broadcast it: the driver would have to hold every customer.
+    """
+    joined = transactions.join(customers.hint("merge"), transactions["userid"] == customers["customer_id"], "inner")
     return joined.withColumn("full_name", full_name(F.col("first_name"), F.col("last_name")))
 
 
