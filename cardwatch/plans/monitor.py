@@ -206,7 +206,7 @@ def unmatched_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     unmatched = enriched_all(spark, source_dir).where(F.col("version_from").isNull())
     known = fold_customers(changes(spark, source_dir)).select("customer_id")
-    joined = unmatched.join(known, unmatched["userid"] == known["customer_id"], "left")
+    joined = unmatched.join(known.hint("merge"), unmatched["userid"] == known["customer_id"], "left")
     return joined.select(
         "partition", "offset", "userid", "event_time", F.col("customer_id").isNotNull().alias("known_later")
     )
@@ -272,7 +272,7 @@ def threshold_asof_vs_current(spark: SparkSession, source_dir: str) -> DataFrame
     current = fold_customers(changes(spark, source_dir)).select(
         "customer_id", F.col("avg_credit_spend").alias("current_threshold")
     )
-    joined = asof.join(current, asof["userid"] == current["customer_id"], "inner")
+    joined = asof.join(current.hint("merge"), asof["userid"] == current["customer_id"], "inner")
     return joined.where(~F.col("asof_threshold").eqNullSafe(F.col("current_threshold"))).select(
         "partition", "offset", "userid", "asof_threshold", "current_threshold"
     )
@@ -415,7 +415,7 @@ def customer_average_window_spend(spark: SparkSession, source_dir: str) -> DataF
     customers = fold_customers(changes(spark, source_dir)).select(
         "customer_id", F.col("avg_credit_spend").alias("stored_threshold")
     )
-    joined = per_user.join(customers, per_user["userid"] == customers["customer_id"], "left")
+    joined = per_user.join(customers.hint("merge"), per_user["userid"] == customers["customer_id"], "left")
     return joined.select("userid", "windows", "mean_window_spend", "stored_threshold")
 
 

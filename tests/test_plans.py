@@ -54,7 +54,7 @@ def test_global_scan_gathers_only_bucket_totals(spark, small_dir):
     assert plan.count("SinglePartition") == 1
 
 
-@pytest.mark.parametrize("job", [monitor.stolen_card_alerts_current], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [monitor.stolen_card_alerts_current, monitor.enriched_transactions_current], ids=lambda job: job.__name__)
 def test_the_customer_table_never_passes_through_the_driver(spark, tmp_path, job):
     frame(spark, [transaction(0, "01:00:00", 1, "4000", 20.0)]).write.parquet(f"{tmp_path}/tx_records.parquet")
     frame(spark, [change(0, "00:00:00", "c", 1, "Ann", "Lee", "ann@example.com", 10.0)]).write.parquet(f"{tmp_path}/holder_changes.parquet")
