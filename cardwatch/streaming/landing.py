@@ -25,9 +25,9 @@ def land_queue(
     """Append the deliveries that are new in ``source`` to ``log`` and return all its records.
 
     ``first_offset`` numbers the first delivery ever landed there.  The log keeps the
-    job's checkpoint, so a log has one source.
+    job's checkpoint, so a log has one source; Spark's readers of ``log`` skip it.
     """
-    counters = os.path.join(log, "next_offset")
+    counters = os.path.join(log, "_next_offset")
 
     def land(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -40,7 +40,7 @@ def land_queue(
 
     options = {"recursiveFileLookup": "true", **(options or {})}  # the source may be a single file
     stream = spark.readStream.schema(QUEUE_MESSAGE).options(**options).parquet(source)
-    run_available(stream.writeStream.foreachBatch(land).option("checkpointLocation", os.path.join(log, "checkpoint")))
+    run_available(stream.writeStream.foreachBatch(land).option("checkpointLocation", os.path.join(log, "_checkpoint")))
     return read_landed(spark, log)
 
 
