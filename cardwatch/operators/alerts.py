@@ -25,6 +25,12 @@ from cardwatch.schemas import ALERT_KEYS, WINDOW_SECONDS
 
 ACCOUNT_KEYS = ["userid"]
 LOG_ORDER = ["timestamp", "partition", "offset"]
+CASE_ORDER = ["transaction_timestamp", "partition", "offset"]
+
+#: What a case file and its alert need of an enriched transaction.
+CASE_COLUMNS = [
+    "userid", "event_time", *CASE_ORDER, "amount", "credit_card_number", "ip_address", "full_name", "email", "avg_credit_spend",
+]
 
 
 def with_window(df: DataFrame, seconds: int = WINDOW_SECONDS, time_col: str = "event_time") -> DataFrame:
@@ -164,7 +170,7 @@ def case_files(enriched: DataFrame, alerts: DataFrame) -> DataFrame:
     Only the rows of alerting windows are gathered.  A case holds what one account
     spent in one window, which is what a reader of the case has to look at.
     """
-    order = ["transaction_timestamp", "partition", "offset"]
+    order = CASE_ORDER
     listed = [*order, "amount", "credit_card_number", "ip_address"]
     shown = ["partition", "offset", "transaction_timestamp", *listed[3:]]
     rows = with_window(enriched).withColumn("window_start", format_time(F.col("window_ts")))

@@ -4,7 +4,7 @@ Running totals "in log order" are naturally written as a window with an
 unbounded-preceding frame.  Partitioned only by the business key, one hot
 key (or, with no key, the whole table) would then run in a single task.
 These helpers split the order into coarse *buckets* (for example minutes of
-record time) and work in two levels:
+record time) and work in two levels, where a key has too many rows for one task:
 
 1. aggregate each ``(key, bucket)`` - a small table with map-side combine;
 2. a running aggregate over the buckets of each key gives the carry-in of
@@ -22,6 +22,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Rows of one key that a single task may put in order.
+BUSY_ROWS = 100_000
+
+#: Keys are counted in this many groups, so the list of busy groups stays small at any size.
+_COUNTED_GROUPS = 1 << 16
+
+
+def mark_busy(df: DataFrame, keys: list[str], busy_rows: int = BUSY_ROWS, counted: Column | None = None) -> DataFrame:
+    """Add ``_busy``: true for every key with more than ``busy_rows`` rows (those that are ``counted``).
+
+    Keys are counted by hash, so a few others may be marked with a busy one.
+    """
+    group = F.pmod(F.xxhash64(*keys), F.lit(_COUNTED_GROUPS))
+    rows = df if counted is None else df.where(counted)
+    busy = rows.groupBy(group.alias("_group")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > busy_rows)
+    marked = df.withColumn("_group", group).join(F.broadcast(busy), "_group", "left")
+    return marked.withColumn("_busy", F.col("_n").isNotNull()).drop("_group", "_n")
+
+
 def _add(a: Column, b: Column) -> Column:
     """Sum of two partial sums, null only when both are null."""
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
@@ -36,6 +55,7 @@ def running_aggregates(
     maxes: dict[str, str] | None = None,
     inclusive: bool = True,
     exclusive: bool = False,
+    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
     """Add running sums and maxima per ``keys`` in ``order``.
 
@@ -43,16 +63,20 @@ def running_aggregates(
     ``inclusive`` the columns ``<name>`` cover rows up to and including the
     current one; with ``exclusive`` the columns ``<name>_before`` cover only
     earlier rows.  Sums skip nulls and are null when nothing was added.
-    ``order`` must totally order the rows within a key.
+    ``order`` must totally order the rows within a key.  Only keys with more than about
+    ``busy_rows`` rows are cut into buckets; without keys, all rows are.  ``df`` is read
+    three times, so a costly one should be written first.
     """
     sums = sums or {}
     maxes = maxes or {}
-    part = [*keys, bucket]
-    per_bucket = df.groupBy(*part).agg(
+    df = mark_busy(df, keys, busy_rows) if keys else df.withColumn("_busy", F.lit(True))
+    df = df.withColumn("_cut", F.when(F.col("_busy"), F.col(bucket)))
+    part = [*keys, "_cut"]
+    per_bucket = df.where("_busy").groupBy(*part).agg(
         *[F.sum(c).alias(f"_s_{n}") for n, c in sums.items()],
         *[F.max(c).alias(f"_m_{n}") for n, c in maxes.items()],
     )
-    earlier = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(bucket).rowsBetween(
+    earlier = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_cut").rowsBetween(
         Window.unboundedPreceding, -1
     )
     carry = per_bucket.select(
@@ -75,7 +99,7 @@ def running_aggregates(
             out = out.withColumn(n, F.greatest(F.col(f"_cm_{n}"), F.max(c).over(upto)))
         if exclusive:
             out = out.withColumn(f"{n}_before", F.greatest(F.col(f"_cm_{n}"), F.max(c).over(before)))
-    return out.drop(*[f"_cs_{n}" for n in sums], *[f"_cm_{n}" for n in maxes])
+    return out.drop("_busy", "_cut", *[f"_cs_{n}" for n in sums], *[f"_cm_{n}" for n in maxes])
 
 
 def global_position(df: DataFrame, order: list[str], bucket: str) -> DataFrame:

@@ -247,7 +247,7 @@ def deleted_customer_transactions(spark: SparkSession, source_dir: str) -> DataF
         .where(F.col("_next").isNull() | (F.col("_next") != F.col("change_ts")))
         .select("key_id", "change_ts", F.col("s.op").alias("last_op"), F.col("s.change_ts").alias("last_change_ts"))
     )
-    enriched = enriched_full(spark, source_dir)
+    enriched = materialize(enriched_full(spark, source_dir), "enriched-transactions")
     joined = asof_join(
         enriched,
         states,
@@ -364,7 +364,7 @@ def alert_documents_value_only(spark: SparkSession, source_dir: str, output_dir:
 
 def alert_case_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a case document for each account alert: the customer and every transaction behind it."""
-    enriched = materialize(enriched_full(spark, source_dir), "enriched-transactions")
+    enriched = materialize(enriched_full(spark, source_dir).select(*A.CASE_COLUMNS), "enriched-transactions")
     alerts = materialize(A.threshold_alerts(A.windowed_spend(enriched, A.ACCOUNT_KEYS)), "account-alerts")
     return publish(A.case_files(enriched, alerts), output_dir, "alert_cases", "json")
 
