@@ -48,13 +48,13 @@ def matched(asof: DataFrame) -> DataFrame:
     return asof.where(F.col("version_from").isNotNull())
 
 
-def enrich_current(transactions: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every transaction whose customer exists in ``customers``, with that row attached.
+def enrich_current(transactions: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """Every transaction whose customer exists in ``customers``, with that row attached (``how="left"``: the others too).
 
     A table folded from a log looks far smaller to Spark than it is, so the join is
     told not to broadcast it: the driver would have to hold every customer.
     """
-    joined = transactions.join(customers.hint("merge"), transactions["userid"] == customers["customer_id"], "inner")
+    joined = transactions.join(customers.hint("merge"), transactions["userid"] == customers["customer_id"], how)
     return joined.withColumn("full_name", full_name(F.col("first_name"), F.col("last_name")))
 
 

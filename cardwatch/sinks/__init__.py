@@ -52,5 +52,8 @@ def replace_present(df: DataFrame, path: str, column: str) -> None:
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> str:
     """Write one micro-batch's output to ``root/batch_id=<n>``, replacing a retried attempt."""
     path = os.path.join(root, f"batch_id={batch_id}")
-    df.write.mode("overwrite").format(fmt).save(path)
+    writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "parquet":
+        writer = writer.option("compression", "zstd")
+    writer.save(path)
     return path

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import alerts as A
 from cardwatch.operators.changes import customer_versions, fold_customers
 from cardwatch.operators.decode import CHANGE_COLUMNS, TRANSACTION_COLUMNS, classify_changes, classify_transactions
-from cardwatch.operators.enrich import ENRICHED_COLUMNS, enrich_asof, enrich_current, matched
+from cardwatch.operators.enrich import ENRICHED_COLUMNS, enrich_asof, enrich_current
 from cardwatch.schemas import ALERT_KEYS, CUSTOMER_ATTRIBUTES, TRANSACTION_TOPIC
 from cardwatch.sinks import write_batch
 from cardwatch.sources import read_log_stream
@@ -57,7 +57,7 @@ def change_state(out: str) -> StateTable:
 
 
 def total_state(out: str, prefix: str) -> StateTable:
-    """A rule's window totals so far, by day."""
+    """A rule's window totals so far, by day; those of recent batches come from their enriched transactions."""
     keys = RULES[prefix]
     columns = ", ".join(f"{key} {_KEY_TYPES.get(key, 'string')}" for key in keys)
     return StateTable(
@@ -65,9 +65,15 @@ def total_state(out: str, prefix: str) -> StateTable:
         "day",
         f"day date, window_ts timestamp, {columns}, amount double, avg_credit_spend double",
         merge=lambda rows: add_up(rows, keys),
+        stored=lambda spark, batch: spent(spark.read.parquet(os.path.join(out, "enriched", f"batch_id={batch}")), keys),
     )
 
 
+def spent(enriched: DataFrame, keys: list[str]) -> DataFrame:
+    """Enriched transactions that a rule can group, with their window and its day."""
+    return A.with_window(enriched).dropna(subset=keys).withColumn("day", F.to_date("window_ts"))
+
+
 def add_up(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One row for each window and group: the amount spent and the largest threshold."""
     return rows.groupBy("day", "window_ts", *keys).agg(
@@ -82,50 +88,62 @@ def _bucket(customer: str) -> Column:
 def enrich_batch(records: DataFrame, batch_id: int, out: str, live: bool) -> DataFrame:
     """Decode a batch once, store its customer changes, enrich its transactions and log what is lost."""
     spark = records.sparkSession
-
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        return spark.read.schema(rows.schema).parquet(write_batch(rows, os.path.join(out, name), batch_id))
-
-    changes = stored(classify_changes(records).where(~F.col("is_tombstone")), "decoded_changes")
-    received = stored(classify_transactions(records.where(F.col("topic") == TRANSACTION_TOPIC)), "decoded_transactions")
+    changes = _stored(classify_changes(records).where(~F.col("is_tombstone")), batch_id, out, "decoded_changes")
+    received = classify_transactions(records.where(F.col("topic") == TRANSACTION_TOPIC))
+    received = _stored(received, batch_id, out, "decoded_transactions")
     customers = change_state(out)
-    customers.add(changes.where(F.col("reason").isNull()).select(*CHANGE_COLUMNS, _bucket("id")), batch_id)
+    usable = changes.where(F.col("reason").isNull()).select(*CHANGE_COLUMNS, _bucket("id"))
+    customers.add(usable.hint("rebalance", "bucket"), batch_id)
 
-    transactions = received.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS, "timestamp")
+    transactions = received.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS, "timestamp", "payload")
     buckets = [row.bucket for row in transactions.select(_bucket("userid")).distinct().collect()]  # a fixed number at most
-    known = customers.read(spark, batch_id + 1, buckets).join(transactions.select(F.col("userid").alias("id")), "id", "left_semi")
+    buyers = transactions.select(F.col("userid").alias("id")).distinct()
+    known = customers.read(spark, batch_id + 1, buckets).join(buyers, "id", "left_semi")
     if live:
-        enriched = enrich_current(transactions, fold_customers(known))
+        found = enrich_current(transactions, fold_customers(known), "left").withColumn("known", F.col("customer_id").isNotNull())
     else:
-        enriched = matched(enrich_asof(transactions, customer_versions(known)))
+        found = enrich_asof(transactions, customer_versions(known)).withColumn("known", F.col("version_from").isNotNull())
     columns = dict.fromkeys([*ENRICHED_COLUMNS, "topic", "partition", "offset", "event_time", "timestamp"])
-    enriched = stored(enriched.select(*columns), "enriched")
-    write_batch(lost_records(changes, received, enriched), os.path.join(out, "rejects"), batch_id)
-    return enriched
+    judged = _stored(with_stage(found).select(*columns, "known", "stage", "payload"), batch_id, out, "judged_transactions")
+    write_batch(lost_records(changes, received, judged), os.path.join(out, "rejects"), batch_id)
+    return _stored(judged.where("known").select(*columns), batch_id, out, "enriched")
+
+
+def _stored(rows: DataFrame, batch_id: int, out: str, name: str) -> DataFrame:
+    """Rows of a batch, written and read again."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_batch(rows, os.path.join(out, name), batch_id))
 
 
-def lost_records(changes: DataFrame, received: DataFrame, enriched: DataFrame) -> DataFrame:
+def with_stage(found: DataFrame) -> DataFrame:
+    """Add the ``stage`` that loses a decoded transaction; only lost ones keep their payload."""
+    ungrouped = reduce(lambda a, b: a | b, [F.col(key).isNull() for key in ALERT_KEYS])
+    found = found.withColumn("stage", F.when(~F.col("known"), "customer").when(ungrouped, "alert"))
+    return found.withColumn("payload", F.when(F.col("stage").isNotNull(), F.col("payload")))
+
+
+def lost_records(changes: DataFrame, received: DataFrame, judged: DataFrame) -> DataFrame:
     """Records that don't reach the written alert rule: ``stage`` says whether the change or transaction
     was broken, its customer unknown, or a grouping column null."""
-    place = ["topic", "partition", "offset"]
-    ungrouped = reduce(lambda a, b: a | b, [F.col(key).isNull() for key in ALERT_KEYS])
-    reached = received.join(enriched.select(*place, ungrouped.alias("ungrouped")), place, "left")
-    stage = (
-        F.when(F.col("reason").isNotNull(), "transaction").when(F.col("ungrouped").isNull(), "customer").when(F.col("ungrouped"), "alert")
-    )
-    broken = changes.where(F.col("reason").isNotNull()).select(*place, F.lit("change").alias("stage"), "payload")
-    return broken.union(reached.select(*place, stage.alias("stage"), "payload").where(F.col("stage").isNotNull()))
+    broken = [
+        rows.where(F.col("reason").isNotNull()).withColumn("stage", F.lit(stage))
+        for rows, stage in ((changes, "change"), (received, "transaction"))
+    ]
+    parts = [*broken, judged.where(F.col("stage").isNotNull())]
+    return reduce(DataFrame.union, [rows.select("topic", "partition", "offset", "stage", "payload") for rows in parts])
 
 
 def continue_alerts(enriched: DataFrame, batch_id: int, out: str, prefix: str, keys: list[str]) -> DataFrame:
     """Alert changes of a batch, whose windows start from the totals of earlier batches."""
-    windows = A.with_window(enriched).dropna(subset=keys).withColumn("day", F.to_date("window_ts"))
+    windows = spent(enriched, keys)
     totals = total_state(out, prefix)
-    totals.add(add_up(windows, keys), batch_id)
+    totals.add(windows, batch_id)
+    if batch_id == 0:
+        return A.alert_changelog(enriched, keys)
     days = [row.day for row in windows.select("day").distinct().collect()]  # as many as the batch has dates
-    earlier = totals.read(enriched.sparkSession, batch_id, days)
+    touched = windows.select("window_ts", "userid").distinct()
+    earlier = totals.read(enriched.sparkSession, batch_id, days).join(touched, ["window_ts", "userid"], "left_semi")
     carried = (
-        add_up(earlier.join(windows.select("window_ts", *keys), ["window_ts", *keys], "left_semi"), keys)
+        add_up(earlier, keys)
         .withColumns(
             {
                 "event_time": F.col("window_ts"),
@@ -136,6 +154,7 @@ def continue_alerts(enriched: DataFrame, batch_id: int, out: str, prefix: str, k
         )
         .drop("window_ts", "day")
     )
+    carried = _stored(carried, batch_id, out, f"{prefix}carried")
     changes = A.alert_changelog(enriched.unionByName(carried, allowMissingColumns=True), keys)
     return changes.where(F.col("partition") >= 0)
 

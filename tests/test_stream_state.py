@@ -58,6 +58,15 @@ def test_the_reject_log_has_every_lost_record_once(spark, tmp_path):
     assert all(r.payload == payloads[r.topic, r.offset] for r in lost)
 
 
+def test_a_record_that_came_twice_is_in_the_reject_log_twice(spark, tmp_path):
+    source, out, checkpoint = (str(tmp_path / p) for p in ("source", "out", "checkpoint"))
+    records = [change(0, "00:00:00", "c", 1, "Ann", "Lee", None, 100.0), *[transaction(0, "01:00:00", 1, "4000", 20.0)] * 2]
+    frame(spark, records).coalesce(1).write.parquet(source)
+    live.start_monitor_stream(spark, source, out, checkpoint)
+    assert [r.stage for r in live.read_stream_output(spark, out, "rejects").collect()] == ["alert", "alert"]
+    assert not os.path.exists(os.path.join(out, "totals", "deltas"))  # its enriched transactions are the delta
+
+
 def test_live_enrichment_uses_the_version_that_has_arrived(spark, tmp_path):
     source, out, checkpoint = (str(tmp_path / p) for p in ("source", "out", "checkpoint"))
     parts = [
