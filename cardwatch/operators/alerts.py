@@ -92,6 +92,7 @@ def alert_changelog(
     passing state emits ``tombstone`` with nulls; otherwise nothing.  The
     running aggregates are computed per group in record-time buckets of
     ``order_bucket_seconds`` so a busy account's window is split over tasks.
+    Groups of one card and second mostly hold a single transaction, which needs no order.
     """
     keys = ACCOUNT_KEYS if keys is None else keys
     df = with_window(enriched, seconds).dropna(subset=keys)
@@ -105,6 +106,7 @@ def alert_changelog(
         maxes={"_threshold": "avg_credit_spend"},
         inclusive=True,
         exclusive=True,
+        mostly_alone="transaction_timestamp" in keys,
     )
     passing = F.coalesce(F.col("_total") > F.col("_threshold"), F.lit(False))
     passed_before = F.coalesce(F.col("_total_before") > F.col("_threshold_before"), F.lit(False))

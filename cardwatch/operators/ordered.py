@@ -41,6 +41,17 @@ def mark_busy(df: DataFrame, keys: list[str], busy_rows: int = BUSY_ROWS, counte
     return marked.withColumn("_busy", F.col("_n").isNotNull()).drop("_group", "_n")
 
 
+def split_shared(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that share their key with others, and those that are alone with theirs.
+
+    Only hashes of the keys are shuffled to tell them apart, so a few lone rows may come
+    with the shared ones.
+    """
+    df = df.withColumn("_group", F.xxhash64(*keys))
+    shared = df.groupBy("_group").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_group")
+    return tuple(df.join(shared, "_group", how).drop("_group") for how in ("left_semi", "left_anti"))
+
+
 def _add(a: Column, b: Column) -> Column:
     """Sum of two partial sums, null only when both are null."""
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
@@ -56,6 +67,7 @@ def running_aggregates(
     inclusive: bool = True,
     exclusive: bool = False,
     busy_rows: int = BUSY_ROWS,
+    mostly_alone: bool = False,
 ) -> DataFrame:
     """Add running sums and maxima per ``keys`` in ``order``.
 
@@ -66,9 +78,21 @@ def running_aggregates(
     ``order`` must totally order the rows within a key.  Only keys with more than about
     ``busy_rows`` rows are cut into buckets; without keys, all rows are.  ``df`` is read
     three times, so a costly one should be written first.
+
+    With ``mostly_alone``, rows that are the only ones of their key are neither shuffled nor
+    sorted.  This saves work where few keys have several rows.
     """
     sums = sums or {}
     maxes = maxes or {}
+    if mostly_alone:
+        shared, alone = split_shared(df, keys)
+        ran = running_aggregates(shared, keys, order, bucket, sums, maxes, inclusive, exclusive, busy_rows)
+        for n, c in {**sums, **maxes}.items():
+            if inclusive:
+                alone = alone.withColumn(n, F.col(c))
+            if exclusive:
+                alone = alone.withColumn(f"{n}_before", F.lit(None).cast(ran.schema[f"{n}_before"].dataType))
+        return ran.unionByName(alone)
     df = mark_busy(df, keys, busy_rows) if keys else df.withColumn("_busy", F.lit(True))
     df = df.withColumn("_cut", F.when(F.col("_busy"), F.col(bucket)))
     part = [*keys, "_cut"]
