@@ -42,6 +42,8 @@ from cardwatch.streaming.state import StateTable
 #: The alert rules by the prefix of their output folders: per account, and per card as the rule is written.
 RULES = {"": A.ACCOUNT_KEYS, "card_": ALERT_KEYS}
 
+#: What names a record of a log.
+RECORD_KEY = ["topic", "partition", "offset"]
 
 #: Buckets of customers; a state table keeps the number it was started with.
 CUSTOMER_BUCKETS = 64
@@ -95,7 +97,11 @@ def enrich_batch(records: DataFrame, batch_id: int, out: str, live: bool) -> Dat
     usable = changes.where(F.col("reason").isNull()).select(*CHANGE_COLUMNS, _bucket("id"))
     customers.add(usable.hint("rebalance", "bucket"), batch_id)
 
-    transactions = received.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS, "timestamp", "payload")
+    # payloads are long: only those of transactions that are lost in any case go through the join
+    unfit = reduce(lambda a, b: a | b, [F.col(key).isNull() for key in ALERT_KEYS if key in TRANSACTION_COLUMNS])
+    transactions = received.where(F.col("reason").isNull()).select(
+        *TRANSACTION_COLUMNS, "timestamp", F.when(unfit, F.col("payload")).alias("payload")
+    )
     buckets = [row.bucket for row in transactions.select(_bucket("userid")).distinct().collect()]  # a fixed number at most
     buyers = transactions.select(F.col("userid").alias("id")).distinct()
     known = customers.read(spark, batch_id + 1, buckets).join(buyers, "id", "left_semi")
@@ -115,10 +121,9 @@ def _stored(rows: DataFrame, batch_id: int, out: str, name: str) -> DataFrame:
 
 
 def with_stage(found: DataFrame) -> DataFrame:
-    """Add the ``stage`` that loses a decoded transaction; only lost ones keep their payload."""
+    """Add the ``stage`` that loses a decoded transaction."""
     ungrouped = reduce(lambda a, b: a | b, [F.col(key).isNull() for key in ALERT_KEYS])
-    found = found.withColumn("stage", F.when(~F.col("known"), "customer").when(ungrouped, "alert"))
-    return found.withColumn("payload", F.when(F.col("stage").isNotNull(), F.col("payload")))
+    return found.withColumn("stage", F.when(~F.col("known"), "customer").when(ungrouped, "alert"))
 
 
 def lost_records(changes: DataFrame, received: DataFrame, judged: DataFrame) -> DataFrame:
@@ -128,8 +133,19 @@ def lost_records(changes: DataFrame, received: DataFrame, judged: DataFrame) ->
         rows.where(F.col("reason").isNotNull()).withColumn("stage", F.lit(stage))
         for rows, stage in ((changes, "change"), (received, "transaction"))
     ]
-    parts = [*broken, judged.where(F.col("stage").isNotNull())]
-    return reduce(DataFrame.union, [rows.select("topic", "partition", "offset", "stage", "payload") for rows in parts])
+    lost = judged.where(F.col("stage").isNotNull())
+    parts = [*broken, lost.where(F.col("payload").isNotNull()), _with_payload(lost.where(F.col("payload").isNull()), received)]
+    return reduce(DataFrame.union, [rows.select(*RECORD_KEY, "stage", "payload") for rows in parts])
+
+
+def _with_payload(lost: DataFrame, received: DataFrame) -> DataFrame:
+    """Transactions lost for what their customer lacks, with their payload as received.
+
+    Few customers lack anything, so the payloads are looked for among theirs only.
+    """
+    theirs = received.where(F.col("reason").isNull()).join(lost.select("userid").distinct(), "userid", "left_semi")
+    # copies of a record are lost alike, and each stays a row of its own
+    return theirs.select(*RECORD_KEY, "payload").join(lost.select(*RECORD_KEY, "stage").distinct(), RECORD_KEY)
 
 
 def continue_alerts(enriched: DataFrame, batch_id: int, out: str, prefix: str, keys: list[str]) -> DataFrame:
