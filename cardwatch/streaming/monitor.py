@@ -48,6 +48,9 @@ RECORD_KEY = ["topic", "partition", "offset"]
 #: Buckets of customers; a state table keeps the number it was started with.
 CUSTOMER_BUCKETS = 64
 
+#: Transactions of a batch for each partition of its shuffles.
+PARTITION_ROWS = 200_000
+
 _KEY_TYPES = {"userid": "int"}
 
 
@@ -97,6 +100,8 @@ def enrich_batch(records: DataFrame, batch_id: int, out: str, live: bool) -> Dat
     usable = changes.where(F.col("reason").isNull()).select(*CHANGE_COLUMNS, _bucket("id"))
     customers.add(usable.hint("rebalance", "bucket"), batch_id)
 
+    _fit_partitions(spark, received.count())
+
     # payloads are long: only those of transactions that are lost in any case go through the join
     unfit = reduce(lambda a, b: a | b, [F.col(key).isNull() for key in ALERT_KEYS if key in TRANSACTION_COLUMNS])
     transactions = received.where(F.col("reason").isNull()).select(
@@ -115,6 +120,16 @@ def enrich_batch(records: DataFrame, batch_id: int, out: str, live: bool) -> Dat
     return _stored(judged.where("known").select(*columns), batch_id, out, "enriched")
 
 
+def _fit_partitions(spark: SparkSession, transactions: int) -> None:
+    """Let the shuffles of a large batch have enough partitions for each task to sort its rows in memory.
+
+    A stream runs its batches in a session of its own, so no other job is affected.
+    """
+    needed = transactions // PARTITION_ROWS
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", needed)
+
+
 def _stored(rows: DataFrame, batch_id: int, out: str, name: str) -> DataFrame:
     """Rows of a batch, written and read again."""
     return rows.sparkSession.read.schema(rows.schema).parquet(write_batch(rows, os.path.join(out, name), batch_id))
