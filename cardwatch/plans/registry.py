@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import os
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import alerts as A
 from cardwatch.operators.changes import customer_versions
+from cardwatch.operators.decode import decode_transactions
 from cardwatch.operators.enrich import enrich_asof, matched
 from cardwatch.plans.monitor import (
     account_changelog,
@@ -28,7 +30,7 @@ from cardwatch.plans.monitor import (
     enriched_full,
     register_relations,
     run_monitor,
-    transactions,
+    tx_records,
 )
 from cardwatch.session import materialize, scratch_path
 from cardwatch.sinks import replace_partitions, write_table
@@ -87,15 +89,24 @@ def build_alert_table(spark: SparkSession, source_dir: str, table_dir: str) -> N
     write_table(_dated_alerts(enriched_full(spark, source_dir)), table_dir, partition_by=["alert_date"])
 
 
+def records_of_days(records: DataFrame, days: list[str]) -> DataFrame:
+    """Transaction records that may be of one of the days, found before any is decoded.
+
+    A transaction's time begins with its day as written, unless the payload has escaped characters.
+    """
+    payload = F.col("value").cast("string")
+    return records.where(reduce(lambda found, text: found | F.contains(payload, F.lit(text)), days, F.contains(payload, F.lit("\\"))))
+
+
 def backfill_alert_days(spark: SparkSession, source_dir: str, table_dir: str, first_day: str, last_day: str) -> DataFrame:
     """Recompute alerts for ``first_day``..``last_day`` and replace exactly those partitions.
 
     Windows never cross midnight, so only the transactions of the chosen days
-    enter the join; all customer changes do.  Returns the table's full contents.
+    are decoded and enter the join; all customer changes do.  Returns the table's full contents.
     """
     first, last = date.fromisoformat(first_day), date.fromisoformat(last_day)
     days = [str(first + timedelta(days=k)) for k in range((last - first).days + 1)]
-    chosen = transactions(spark, source_dir).where(F.to_date("event_time").between(F.lit(first), F.lit(last)))
+    chosen = decode_transactions(records_of_days(tx_records(spark, source_dir), days)).where(F.to_date("event_time").between(F.lit(first), F.lit(last)))
     chosen = materialize(chosen, "backfill-transactions")
     enriched = matched(enrich_asof(chosen, customer_versions(changes(spark, source_dir))))
     replace_partitions(materialize(_dated_alerts(enriched), "backfill-alerts"), table_dir, "alert_date", days)
