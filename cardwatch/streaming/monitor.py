@@ -159,8 +159,10 @@ def _with_payload(lost: DataFrame, received: DataFrame) -> DataFrame:
     Few customers lack anything, so the payloads are looked for among theirs only.
     """
     theirs = received.where(F.col("reason").isNull()).join(lost.select("userid").distinct(), "userid", "left_semi")
-    # copies of a record are lost alike, and each stays a row of its own
-    return theirs.select(*RECORD_KEY, "payload").join(lost.select(*RECORD_KEY, "stage").distinct(), RECORD_KEY)
+    # transactions that are equal in all of this are lost alike, and each stays a row of its own
+    cause = [*RECORD_KEY, "userid", "event_time", "credit_card_number"]
+    stages = lost.select(*[F.col(name).alias(f"_{name}") for name in cause], "stage").distinct()
+    return theirs.join(stages, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in cause])
 
 
 def continue_alerts(enriched: DataFrame, batch_id: int, out: str, prefix: str, keys: list[str]) -> DataFrame:

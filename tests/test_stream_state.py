@@ -122,3 +122,13 @@ def test_landed_messages_are_seen_by_later_queries(spark, small_dir, tmp_path):
     bounds = log.agg(F.min("offset"), F.max("offset"), F.count("*")).first()
     assert bounds[0] == last + 1 and bounds[1] - bounds[0] + 1 == bounds[2]
     assert audits.payload_landing(spark, small_dir).count() == bounds[2]
+
+
+def test_lost_transactions_get_their_own_payload_even_without_an_offset(spark):
+    # made-up payments of one customer, two of them lost; none has an offset
+    columns = "topic string, partition int, offset long, userid int, event_time timestamp, credit_card_number string"
+    rows = [("t", 0, None, 1, at(f"0{hour}:00:00"), "4000") for hour in (1, 2, 3)]
+    received = spark.createDataFrame([(*row, None, f"payload {k}") for k, row in enumerate(rows)], f"{columns}, reason string, payload string")
+    lost = spark.createDataFrame([(*rows[0], "customer"), (*rows[2], "alert")], f"{columns}, stage string")
+    found = live._with_payload(lost, received).select("payload", "stage").collect()
+    assert sorted(map(tuple, found)) == [("payload 0", "customer"), ("payload 2", "alert")]
