@@ -28,6 +28,9 @@ BUSY_ROWS = 100_000
 #: Keys are counted in this many groups, so the list of busy groups stays small at any size.
 _COUNTED_GROUPS = 1 << 16
 
+#: Keys to look for are marked as bits of so many 64-bit words, so the table of words stays small at any size.
+_MARKED_WORDS = 1 << 18
+
 
 def mark_busy(df: DataFrame, keys: list[str], busy_rows: int = BUSY_ROWS, counted: Column | None = None) -> DataFrame:
     """Add ``_busy``: true for every key with more than ``busy_rows`` rows (those that are ``counted``).
@@ -41,6 +44,21 @@ def mark_busy(df: DataFrame, keys: list[str], busy_rows: int = BUSY_ROWS, counte
     return marked.withColumn("_busy", F.col("_n").isNotNull()).drop("_group", "_n")
 
 
+def split_marked(df: DataFrame, keys: list[str], marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` are in ``marked``, and the others.
+
+    Each marked key sets one bit, chosen by its hash, in a table of bounded size that is
+    broadcast.  However many keys are marked, ``df`` is thus never shuffled; a few of the
+    other rows, whose keys share a bit with a marked one, come with the marked rows.
+    """
+    code = F.xxhash64(*keys)
+    word, place = F.pmod(code, F.lit(_MARKED_WORDS)), F.pmod(F.shiftright(code, 32), F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = F.broadcast(marked.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    found = (word == F.col("_word")) & (F.getbit("_bits", place) == 1)
+    return df.join(words, found, "left_semi"), df.join(words, found, "left_anti")
+
+
 def split_shared(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that share their key with others, and those that are alone with theirs.
 
@@ -49,7 +67,7 @@ def split_shared(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """
     df = df.withColumn("_group", F.xxhash64(*keys))
     shared = df.groupBy("_group").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_group")
-    return tuple(df.join(shared, "_group", how).drop("_group") for how in ("left_semi", "left_anti"))
+    return tuple(rows.drop("_group") for rows in split_marked(df, ["_group"], shared))
 
 
 def _add(a: Column, b: Column) -> Column:
