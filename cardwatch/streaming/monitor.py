@@ -33,6 +33,7 @@ from cardwatch.operators import alerts as A
 from cardwatch.operators.changes import customer_versions, fold_customers
 from cardwatch.operators.decode import CHANGE_COLUMNS, TRANSACTION_COLUMNS, classify_changes, classify_transactions
 from cardwatch.operators.enrich import ENRICHED_COLUMNS, enrich_asof, enrich_current
+from cardwatch.operators.ordered import split_marked
 from cardwatch.schemas import ALERT_KEYS, CUSTOMER_ATTRIBUTES, TRANSACTION_TOPIC
 from cardwatch.sinks import write_batch
 from cardwatch.sources import read_log_stream
@@ -158,7 +159,7 @@ def _with_payload(lost: DataFrame, received: DataFrame) -> DataFrame:
 
     Few customers lack anything, so the payloads are looked for among theirs only.
     """
-    theirs = received.where(F.col("reason").isNull()).join(lost.select("userid").distinct(), "userid", "left_semi")
+    theirs, _ = split_marked(received.where(F.col("reason").isNull()), ["userid"], lost.select("userid"))
     # transactions that are equal in all of this are lost alike, and each stays a row of its own
     cause = [*RECORD_KEY, "userid", "event_time", "credit_card_number"]
     stages = lost.select(*[F.col(name).alias(f"_{name}") for name in cause], "stage").distinct()

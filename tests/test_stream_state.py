@@ -132,3 +132,18 @@ def test_lost_transactions_get_their_own_payload_even_without_an_offset(spark):
     lost = spark.createDataFrame([(*rows[0], "customer"), (*rows[2], "alert")], f"{columns}, stage string")
     found = live._with_payload(lost, received).select("payload", "stage").collect()
     assert sorted(map(tuple, found)) == [("payload 0", "customer"), ("payload 2", "alert")]
+
+
+def test_payloads_of_other_customers_stay_where_they_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if very many customers had lost transactions
+    # made-up payments, one for each customer
+    received = session.range(100).selectExpr(
+        "'t' AS topic", "0 AS partition", "id AS offset", "int(id) AS userid", "timestamp_seconds(id) AS event_time",
+        "'4000' AS credit_card_number", "string(null) AS reason", "concat('payload ', id) AS payload",
+    )
+    lost = received.where("offset % 10 = 0").drop("reason", "payload").withColumn("stage", F.lit("customer"))
+    found = live._with_payload(lost, received)
+    # the one join that moves payloads is that with the lost transactions themselves
+    assert found._jdf.queryExecution().executedPlan().toString().count("SortMergeJoin") == 1
+    assert sorted(r.payload for r in found.collect()) == [f"payload {k}" for k in range(0, 100, 10)]
