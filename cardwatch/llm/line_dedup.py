@@ -34,14 +34,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.common import SPACE, words
+from cardwatch.llm.common import SPACE
+from cardwatch.operators.ordered import split_marked
 from cardwatch.session import materialize
 
 #: Where a word begins after white space: cuts a text into words with the white space after them.
 WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 
-#: The white space within lines.
-BLANK = r"[\x20\x09\x0B-\x0D]"
+#: What words are made of.
+WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+
+#: The white space within lines, besides spaces.
+BLANKS = "\t\x0b\x0c\r"
 
 #: The type of a list of passages, by their first and last word.
 PASSAGES = "array<struct<first: int, last: int>>"
@@ -49,6 +53,10 @@ PASSAGES = "array<struct<first: int, last: int>>"
 #: Of so many neighbouring runs of pieces, the one with the smallest hash is a fingerprint.
 WINNOWED = 3
 
+#: Shared fingerprints and documents to compare are looked up in a broadcast table of so many
+#: 64-bit words at most, so neither all fingerprints nor all texts are shuffled.
+LOOKUP_WORDS = 1 << 20
+
 
 def _slide(df: DataFrame, column: str, width: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
     """Replace each entry of an array by ``width`` entries from it on, combined.
@@ -64,12 +72,19 @@ def _slide(df: DataFrame, column: str, width: int, combine: Callable[[Column, Co
     return df
 
 
+def _split(text: Column, blanks: str) -> Column:
+    """The text cut at spaces and the given other characters; a single character needs no regular expression."""
+    for blank in blanks:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.split(text, " ")
+
+
 def _is_least(value: Column, k: Column) -> Column:
     """Whether entry ``k`` of ``hashes`` is the smallest of any ``WINNOWED`` neighbours that hold it."""
-    def no_more_than(*steps: int) -> Column:
-        return value == F.least(value, *[F.get("hashes", k + step) for step in steps])
+    def below(step: int) -> Column:
+        return F.coalesce(value <= F.get("hashes", k + step), F.lit(True))
 
-    return no_more_than(-2, -1) | no_more_than(-1, 1) | no_more_than(1, 2)
+    return (below(-1) & (below(1) | below(-2))) | (below(1) & below(2))
 
 
 def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
@@ -77,22 +92,26 @@ def _fingerprints(texts: DataFrame, min_words: int) -> DataFrame:
     piece_words = max(1, (min_words - 10) // 8)
     run = 4 if piece_words > 1 else max(1, min_words - WINNOWED + 1)
     # line breaks stay at the end of the word before them
-    marked = F.split(F.replace(F.coalesce("text", F.lit("")), F.lit("\n"), F.lit("\n ")), BLANK + "+")
-    df = texts.select("row_id", "unnamed", "id", F.array_remove(F.array_remove(marked, ""), "\n").alias("words"))
+    marked = _split(F.replace("text", F.lit("\n"), F.lit("\n ")), BLANKS)
+    # texts without words are told by the text itself: a filter on the words would split each text twice
+    df = texts.where(F.col("text").rlike(WORD_CHARACTER))
+    df = df.select("row_id", "unnamed", "id", F.array_remove(F.array_remove(marked, ""), "\n").alias("words"))
     cut = F.transform("words", lambda w, k: F.when(F.endswith(w, F.lit("\n")) | (F.xxhash64(w) % piece_words == 0), k + 1))
     df = df.withColumn("cuts", F.array_compact(cut))
-    df = df.where(F.size("words") > 0).withColumn("starts", F.concat(F.array(F.lit(0)), "cuts"))
+    df = df.withColumn("starts", F.concat(F.array(F.lit(0)), "cuts"))
     piece = F.zip_with("starts", "cuts", lambda a, b: F.xxhash64(
-        F.rtrim(F.array_join(F.slice("words", a + 1, F.coalesce(b, F.size("words")) - a), " "), F.lit("\n"))
+        F.replace(F.array_join(F.slice("words", a + 1, F.coalesce(b, F.size("words")) - a), " "), F.lit("\n"), F.lit(""))
     ))
     # a text of few pieces is one run, filled up with zeros
     hashes = F.concat(piece, F.array_repeat(F.lit(0).cast("long"), F.greatest(run - F.size("starts"), F.lit(0))))
     df = df.select("row_id", "unnamed", "id", "starts", hashes.alias("hashes"))
     df = _slide(df, "hashes", run, lambda a, b: F.xxhash64(a, b))
-    chosen = F.zip_with("hashes", F.slice("starts", 1, F.size("hashes")), lambda h, place: F.struct(h.alias("fingerprint"), place.alias("place")))
-    if min_words >= WINNOWED:
-        chosen = F.filter(chosen, lambda c, k: _is_least(c.fingerprint, k))
-    return df.select("row_id", "unnamed", "id", F.inline(chosen))
+
+    def chosen(value: Column, k: Column) -> Column:
+        found = F.struct(value.alias("fingerprint"), F.get("starts", k).alias("place"))
+        return F.when(_is_least(value, k), found) if min_words >= WINNOWED else found
+
+    return df.select("row_id", "unnamed", "id", F.inline(F.array_compact(F.transform("hashes", chosen))))
 
 
 def _matches(texts: DataFrame, min_words: int) -> DataFrame:
@@ -103,8 +122,8 @@ def _matches(texts: DataFrame, min_words: int) -> DataFrame:
     """
     prints = materialize(_fingerprints(texts, min_words), "line-fingerprints")
     shared = prints.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("fingerprint")
-    shared = materialize(shared, "shared-fingerprints")
-    prints = materialize(prints.join(shared, "fingerprint", "left_semi"), "shared-places")
+    # a few others that come along are only at their first place
+    prints = materialize(split_marked(prints, ["fingerprint"], shared, LOOKUP_WORDS)[0], "shared-places")
     place = F.struct("unnamed", "id", "row_id", "place")
     firsts = materialize(prints.groupBy("fingerprint").agg(F.min(place).alias("first")), "first-places")
     later = prints.join(firsts, "fingerprint").where(place != F.col("first"))
@@ -116,21 +135,22 @@ def _matches(texts: DataFrame, min_words: int) -> DataFrame:
 def _equal_stretches(texts: DataFrame, min_words: int) -> DataFrame:
     """The stretches of words, ``first`` to ``last``, in which a document equals an earlier place."""
     matches = _matches(texts, min_words)
-    rows = materialize(matches.select("row_id").union(matches.select("first_row")).distinct(), "compared-rows")
+    rows = matches.select("row_id").union(matches.select("first_row"))
     # short hashes: one passage in billions may end a word late
-    hashed = F.transform(words(F.col("text")), lambda word: F.hash(word))
-    hashes = materialize(texts.join(rows, "row_id", "left_semi").select("row_id", hashed.alias("hashes")), "compared-words")
+    hashed = F.transform(F.array_remove(_split(F.col("text"), BLANKS + "\n"), ""), lambda word: F.hash(word))
+    compared_texts, _ = split_marked(texts, ["row_id"], rows, LOOKUP_WORDS)
+    hashes = materialize(compared_texts.select("row_id", hashed.alias("hashes")), "compared-words")
     # farther on, a passage has other fingerprints
     reach = 2 * min_words
     start = F.greatest(F.lit(0), "shift", F.col("low") - reach)
     around = F.slice("hashes", start + 1, F.col("high") + reach - start)
-    own = matches.join(hashes, "row_id").select("row_id", "first_row", "shift", start.alias("start"), around.alias("own"))
+    own = matches.join(hashes, "row_id").select(
+        "row_id", "first_row", start.alias("start"), (start - F.col("shift")).alias("opposite"), around.alias("own")
+    )
     earlier = hashes.select(F.col("row_id").alias("first_row"), F.col("hashes").alias("earlier"))
-    opposite = F.slice("earlier", F.col("start") - F.col("shift") + 1, F.size("own"))
-    compared = F.zip_with("own", opposite, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    df = own.join(earlier, "first_row").select("row_id", "first_row", "start", compared.alias("equal"))
-    differs = F.array_compact(F.transform("equal", lambda same, k: F.when(~same, k)))
-    df = df.withColumn("ends", F.concat(F.array(F.lit(-1)), differs, F.array(F.size("equal"))))
+    differs = F.transform("own", lambda word, k: F.when(~word.eqNullSafe(F.get("earlier", F.col("opposite") + k)), k))
+    ends = F.concat(F.array(F.lit(-1)), F.array_compact(differs), F.array(F.size("own")))
+    df = own.join(earlier, "first_row").select("row_id", "first_row", "start", ends.alias("ends"))
     stretches = F.zip_with("ends", F.slice("ends", 2, F.size("ends")), lambda a, b: F.when(
         b - a > min_words, F.struct((F.col("start") + a + 1).alias("first"), (F.col("start") + b - 1).alias("last"))
     ))
@@ -193,7 +213,9 @@ def remove_repeated_lines(
     stretches = materialize(_equal_stretches(texts, min_words).distinct(), "equal-stretches")
     found = _joined(stretches, "repeated").join(_joined(stretches.where("elsewhere"), "elsewhere"), "row_id", "left")
     found = found.withColumn("elsewhere", F.coalesce("elsewhere", F.array().cast(PASSAGES)))
-    result = numbered.join(materialize(found, "repeated-passages"), "row_id", "left")
+    found = materialize(found, "repeated-passages")
+    repeating, others = split_marked(numbered, ["row_id"], found, LOOKUP_WORDS)
+    result = repeating.join(found, "row_id", "left")
     # each word with the white space after it
     pieces = F.split(F.regexp_replace(source, f"^{SPACE}+", ""), WORD_START)
     result = result.withColumn("pieces", F.when(F.col("repeated").isNotNull(), pieces))
@@ -202,4 +224,7 @@ def remove_repeated_lines(
     )))
     result = result.withColumn("removed", F.when(F.col("repeated") == F.col("elsewhere"), F.col("repeated")).otherwise(removed))
     clean = F.when(F.size("removed") > 0, _remaining(source)).otherwise(source)
-    return result.select("row", F.coalesce("removed", F.array().cast(PASSAGES)).alias("removed"), clean.alias("clean_text"))
+    nothing = F.array().cast(PASSAGES)
+    return result.select("row", F.coalesce("removed", nothing).alias("removed"), clean.alias("clean_text")).union(
+        others.select("row", nothing, source)
+    )

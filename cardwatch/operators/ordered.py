@@ -44,15 +44,18 @@ def mark_busy(df: DataFrame, keys: list[str], busy_rows: int = BUSY_ROWS, counte
     return marked.withColumn("_busy", F.col("_n").isNotNull()).drop("_group", "_n")
 
 
-def split_marked(df: DataFrame, keys: list[str], marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_marked(
+    df: DataFrame, keys: list[str], marked: DataFrame, table_words: int = _MARKED_WORDS
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``keys`` are in ``marked``, and the others.
 
-    Each marked key sets one bit, chosen by its hash, in a table of bounded size that is
-    broadcast.  However many keys are marked, ``df`` is thus never shuffled; a few of the
-    other rows, whose keys share a bit with a marked one, come with the marked rows.
+    Each marked key sets one bit, chosen by its hash, in a table of at most ``table_words``
+    64-bit words that is broadcast.  However many keys are marked, ``df`` is thus never
+    shuffled; a few of the other rows, whose keys share a bit with a marked one, come with
+    the marked rows.
     """
     code = F.xxhash64(*keys)
-    word, place = F.pmod(code, F.lit(_MARKED_WORDS)), F.pmod(F.shiftright(code, 32), F.lit(64)).cast("int")
+    word, place = F.pmod(code, F.lit(table_words)), F.pmod(F.shiftright(code, 32), F.lit(64)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     words = F.broadcast(marked.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
     found = (word == F.col("_word")) & (F.getbit("_bits", place) == 1)

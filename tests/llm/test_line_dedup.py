@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cardwatch.llm.line_dedup import remove_repeated_lines
+from cardwatch.llm.line_dedup import _fingerprints, remove_repeated_lines
 from llm.documents import SCHEMA, odd_documents, random_documents
 
 
@@ -86,3 +86,18 @@ def test_odd_documents(spark):
     assert sorted(r.clean_text for r in copies) == ["", "", "", "a b c d e " * 4]
     assert [r.clean_text for r in found if r.row.doc_id == 0] == [None]
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_stay_out_of_shuffles_and_are_split_once(spark, tmp_path):
+    rows = [(k, " ".join(f"word{n}" for n in range(k % 7, 90))) for k in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no table were small
+    try:
+        plan = remove_repeated_lines(docs)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join LeftSemi") == plan.count("Join LeftAnti") == 1
+        texts = docs.selectExpr("doc_id AS row_id", "false AS unnamed", "doc_id AS id", "text")
+        assert _fingerprints(texts, 50)._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
