@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from cardwatch.session import scratch_path
 
+#: Rows of one written file.  A small Parquet file is read by a single task, so tables written
+#: by few tasks would otherwise keep all later steps to as few.
+FILE_ROWS = 100_000
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path``, replacing whatever an earlier run left there."""
@@ -52,7 +56,7 @@ def replace_present(df: DataFrame, path: str, column: str) -> None:
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> str:
     """Write one micro-batch's output to ``root/batch_id=<n>``, replacing a retried attempt."""
     path = os.path.join(root, f"batch_id={batch_id}")
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").format(fmt).option("maxRecordsPerFile", FILE_ROWS)
     if fmt == "parquet":
         writer = writer.option("compression", "zstd")
     writer.save(path)
